@@ -68,3 +68,14 @@ def load_guard_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("stored_rows").isNotNull().alias("already_loaded"),
         F.coalesce("stored_rows", F.lit(0)).cast("long").alias("stored_rows"),
     )
+
+
+def cleaned_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean every archived snapshot and summarise the survivors per product and day.
+
+    The whole path from raw listings to daily statistics in one plan: one
+    shuffle to bring each search's snapshot rows together, the cleaning and
+    trim in place, and one aggregation by product and day.
+    """
+    cleaned = cleaning.clean_snapshots(Tables(spark, tables_dir).listing_snapshots())
+    return stats.daily_price_stats(cleaned)
