@@ -144,6 +144,18 @@ PRICE_ANALYSIS = T.StructType(
     ]
 )
 
+DAILY_STATS = T.StructType(
+    [
+        T.StructField("search_date", T.DateType()),
+        T.StructField("product_category", T.StringType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("mean", T.DoubleType()),
+        T.StructField("median", T.DoubleType()),
+        T.StructField("min", T.DoubleType()),
+    ]
+)
+
 ALERT_RULES = T.StructType(
     [
         T.StructField("rule_id", T.LongType()),
