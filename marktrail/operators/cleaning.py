@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marktrail.functions import columns as C
@@ -77,9 +77,19 @@ def price_band(listings: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> Data
 
 
 def with_price_band(listings: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> DataFrame:
-    """Attach each group's median and deviation to its rows (aggregate, join back)."""
-    band = price_band(listings, keys).drop("n")
-    return listings.join(band, list(keys), "left")
+    """Attach each group's median and deviation to its rows.
+
+    A window over the group: the rows are already hash-partitioned by search
+    and day (``distinct_snapshots``), so this adds no shuffle and reads the
+    snapshots once, where an aggregate joined back would scan them twice.
+    """
+    w = Window.partitionBy(*keys)
+    return listings.withColumns(
+        {
+            "median": F.median("price").over(w).cast("double"),
+            "stddev": F.stddev_samp("price").over(w),
+        }
+    )
 
 
 def split_outliers(
@@ -157,9 +167,15 @@ def cleaning_funnel(
         f3.alias("f3"),
         f4.alias("f4"),
     )
-    band = price_band(flagged.where("f4"), SNAPSHOT_KEYS).drop("n")
+    w = Window.partitionBy(*SNAPSHOT_KEYS)
+    kept_price = F.when(F.col("f4"), F.col("price"))
     return (
-        flagged.join(band, SNAPSHOT_KEYS, "left")
+        flagged.withColumns(
+            {
+                "median": F.median(kept_price).over(w).cast("double"),
+                "stddev": F.stddev_samp(kept_price).over(w),
+            }
+        )
         .withColumn("f5", F.col("f4") & ~C.outside_band("price", "median", "stddev", k))
         .groupBy(*SNAPSHOT_KEYS)
         .agg(
