@@ -49,7 +49,9 @@ def exact_median(
     """Per group of ``keys``: ``extra_aggs`` and the exact median of ``value``.
 
     The median ignores nulls and is the mean of the two middle values for an
-    even count; it is null for a group without values.  ``extra_aggs`` are
+    even count; it is null for a group without values.  ``df`` is read two
+    or three times, so it should be a scan or a checkpointed frame rather
+    than an expensive derivation.  ``extra_aggs`` are
     ordinary aggregate columns (count, mean, min, ...) computed in the first
     pass.
     """

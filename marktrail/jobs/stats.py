@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktrail.operators import cleaning, stats
+from marktrail.session import ensure_checkpoint_dir
 from marktrail.sources.tables import Tables
 
 
@@ -73,9 +74,11 @@ def load_guard_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every archived snapshot and summarise the survivors per product and day.
 
-    The whole path from raw listings to daily statistics in one plan: one
-    shuffle to bring each search's snapshot rows together, the cleaning and
-    trim in place, and one aggregation by product and day.
+    One shuffle brings each search's snapshot rows together and the cleaning
+    and trim run in place.  The cleaned listings are then checkpointed (to
+    the shared checkpoint folder), as a daily run stores them, because the
+    exact median reads its input more than once.
     """
+    ensure_checkpoint_dir(spark)
     cleaned = cleaning.clean_snapshots(Tables(spark, tables_dir).listing_snapshots())
-    return stats.daily_price_stats(cleaned)
+    return stats.daily_price_stats(cleaned.checkpoint(eager=True))
