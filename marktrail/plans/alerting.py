@@ -24,7 +24,7 @@ def store_alerts(alerts: DataFrame, path: str, days: Sequence) -> None:
             markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
     rows = alerts.select(*schemas.ALERT_COLUMNS).unionByName(markers)
     (
-        rows.repartition("search_date")
+        rows.hint("rebalance", "search_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("search_date")

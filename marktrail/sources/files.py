@@ -54,7 +54,9 @@ def read_rules_config(spark: SparkSession, path: str) -> DataFrame:
     return read_json_array(spark, path, RULE_ENTRY, "rule_id")
 
 
-def write_jsonl(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_jsonl(
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
     """Write JSON Lines, keeping null fields as explicit nulls."""
     writer = df.write.mode(mode).option("ignoreNullFields", "false")
     if partition_by:
@@ -72,10 +74,11 @@ def write_snapshot(snapshot: DataFrame, path: str) -> None:
     """Save raw snapshot entries as JSON, one folder per search date.
 
     Only the dates being written are replaced (dynamic partition overwrite),
-    so a rerun of one day leaves the others alone.
+    so a rerun of one day leaves the others alone.  Rows are rebalanced by
+    date: few files per date, yet a large date is still split over tasks.
     """
     (
-        snapshot.repartition("search_date")
+        snapshot.hint("rebalance", "search_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")
@@ -89,18 +92,36 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return read_jsonl(spark, path, schemas.SNAPSHOT_ENTRY)
 
 
+def folder_value(value, max_chars: int = 60):
+    """A partition folder value: the text itself, or for long texts a prefix and a hash.
+
+    File systems cap a folder name at about 255 bytes, and a product name
+    can be longer; the shortened name stays unique through the hash.
+    """
+    v = F.col(value) if isinstance(value, str) else value
+    short = F.concat(F.substring(v, 1, 40), F.lit("~"), F.substring(F.sha2(v, 256), 1, 16))
+    return F.when(F.char_length(v) <= max_chars, v).otherwise(short)
+
+
 def export_by_product(cleaned: DataFrame, path: str) -> None:
     """One JSON Lines extract per day and product, in folders named after them.
 
-    Folder names escape accents, commas, slashes and spaces so they read back
-    unchanged.  Product columns are copied so the files themselves also hold
-    them.
+    Spark escapes slashes and other special characters in folder names;
+    names too long for a folder are shortened (``folder_value``).  The rows
+    keep every column, so the product's full name, with its accents, commas
+    and case, reads back unchanged from the files.
     """
-    keys = ["search_date", "product_category", "product_name"]
-    out = cleaned.select(
-        "*", *[F.col(k).alias(f"_part_{k}") for k in keys]
-    )
-    write_jsonl(out, path, partition_by=[f"_part_{k}" for k in keys])
+    parts = {
+        "_part_search_date": F.col("search_date"),
+        "_part_product_category": folder_value("product_category"),
+        "_part_product_name": folder_value("product_name"),
+    }
+    out = cleaned.select("*", *[c.alias(name) for name, c in parts.items()])
+    # Rebalancing by folder gives about one file per folder and spreads the
+    # folders over every core even when the rows are few; adaptive execution
+    # still splits a folder too large for one task.
+    cores = cleaned.sparkSession.sparkContext.defaultParallelism
+    write_jsonl(out.hint("rebalance", cores, *parts), path, partition_by=list(parts))
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
