@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marktrail.session import ensure_checkpoint_dir
+
 DEFAULT_ACCURACY = 10000
 
 
@@ -49,61 +51,65 @@ def exact_median(
     """Per group of ``keys``: ``extra_aggs`` and the exact median of ``value``.
 
     The median ignores nulls and is the mean of the two middle values for an
-    even count; it is null for a group without values.  ``df`` is read two
-    or three times, so it should be a scan or a checkpointed frame rather
-    than an expensive derivation.  ``extra_aggs`` are
+    even count; it is null for a group without values.  ``extra_aggs`` are
     ordinary aggregate columns (count, mean, min, ...) computed in the first
-    pass.
+    pass.  ``df`` is scanned twice, so it should be a table scan or a
+    checkpointed frame rather than an expensive derivation.  The per-group
+    result (one row per group) is checkpointed to the shared checkpoint
+    folder, so the rare fallback reads it instead of recomputing both passes.
     """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     keys = list(keys)
     margin = 3.0 / accuracy
     v = F.col(value)
     first = df.groupBy(*keys).agg(
         *extra_aggs,
         F.count(v).alias("_n"),
-        F.percentile_approx(v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_band"),
+        F.percentile_approx(
+            v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy
+        ).alias("_band"),
+    )
+    carried = [c for c in first.columns if c not in keys and c != "_band"]
+    bounds = first.select(
+        *keys, *carried, F.col("_band")[0].alias("_lo"), F.col("_band")[1].alias("_hi")
     )
-    first = first.withColumn("_lo", F.col("_band")[0]).withColumn("_hi", F.col("_band")[1])
-    bounds = first.select(*keys, "_lo", "_hi")
-    lo, hi = F.col("_lo"), F.col("_hi")
+    lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("_v")
     second = (
-        df.where(v.isNotNull())
-        .select(*keys, v.alias("_v"))
+        df.select(*keys, v.alias("_v"))
         .join(bounds, keys)
         .groupBy(*keys)
         .agg(
-            F.count_if(F.col("_v") < lo).alias("_lt"),
-            F.count_if(F.col("_v") == lo).alias("_eq_lo"),
-            F.count_if((F.col("_v") == hi) & (hi != lo)).alias("_eq_hi"),
-            F.collect_list(F.when((F.col("_v") > lo) & (F.col("_v") < hi), F.col("_v"))).alias("_mid"),
+            *[F.any_value(c).alias(c) for c in carried + ["_lo", "_hi"]],
+            F.count_if(x < lo).alias("_lt"),
+            F.count_if(x == lo).alias("_eq_lo"),
+            F.count_if((x == hi) & (hi != lo)).alias("_eq_hi"),
+            F.array_sort(F.collect_list(F.when((x > lo) & (x < hi), x))).alias("_mid"),
         )
     )
     n = F.col("_n")
     k_low = F.floor((n + 1) / 2)
     k_high = F.floor(n / 2) + 1
     picked = (
-        first.join(second, keys, "left")
-        .withColumn("_mid", F.array_sort(F.coalesce("_mid", F.array().cast("array<double>"))))
-        .withColumn("_a", _value_at(k_low))
+        second.withColumn("_a", _value_at(k_low))
         .withColumn("_b", _value_at(k_high))
-        .withColumn(
-            "_median",
+        .select(
+            *keys,
+            *carried,
             F.when(n == 0, F.lit(None).cast("double"))
             .when(k_low == k_high, F.col("_a"))
-            .otherwise((F.col("_a") + F.col("_b")) / 2),
+            .otherwise((F.col("_a") + F.col("_b")) / 2)
+            .alias("_median"),
         )
-        .withColumn("_missed", (n > 0) & F.col("_median").isNull())
+        .checkpoint(eager=True)
     )
-    extra_names = [c for c in first.columns if c not in keys and not c.startswith("_")]
-    missed = picked.where("_missed").select(*keys)
+    missed = picked.where((F.col("_n") > 0) & F.col("_median").isNull()).select(*keys)
     repaired = (
         df.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median(v).alias("_repaired"))
     )
-    return (
-        picked.join(repaired, keys, "left")
-        .select(
-            *keys,
-            *extra_names,
-            F.coalesce("_median", "_repaired").cast("double").alias(median_name),
-        )
+    extra_names = [c for c in carried if not c.startswith("_")]
+    return picked.join(repaired, keys, "left").select(
+        *keys,
+        *extra_names,
+        F.coalesce("_median", "_repaired").cast("double").alias(median_name),
     )

@@ -194,8 +194,9 @@ def keyword_hit_counts(snapshots: DataFrame) -> DataFrame:
     once per snapshot and keyword.
     """
     snaps = distinct_snapshots(snapshots)
+    # Distinct keywords do not depend on repeated rows: a two-column scan.
     keywords = (
-        snaps.select("search_id", F.explode("keywords").alias("keyword"))
+        snapshots.select("search_id", F.explode("keywords").alias("keyword"))
         .where(F.col("keyword").isNotNull())
         .distinct()
     )
