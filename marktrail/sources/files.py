@@ -70,26 +70,31 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
-def write_snapshot(snapshot: DataFrame, path: str) -> None:
-    """Save raw snapshot entries as JSON, one folder per search date.
+def write_snapshot(snapshot: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Save raw snapshot entries, one folder per search date.
 
     Only the dates being written are replaced (dynamic partition overwrite),
     so a rerun of one day leaves the others alone.  Rows are rebalanced by
     date: few files per date, yet a large date is still split over tasks.
+    Parquet keeps the nested listings columnar; ``fmt="json"`` writes JSON
+    Lines with null fields kept.
     """
-    (
+    writer = (
         snapshot.hint("rebalance", "search_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("ignoreNullFields", "false")
         .partitionBy("search_date")
-        .json(path)
     )
+    if fmt == "json":
+        writer = writer.option("ignoreNullFields", "false")
+    writer.format(fmt).save(path)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read snapshots written by ``write_snapshot``."""
-    return read_jsonl(spark, path, schemas.SNAPSHOT_ENTRY)
+    schema = schemas.SNAPSHOT_ENTRY
+    df = spark.read.schema(schema).format(fmt).load(path)
+    return df.select(*[f.name for f in schema.fields])
 
 
 def folder_value(value, max_chars: int = 60):
