@@ -25,7 +25,7 @@ def duckdb_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v, digits: int):
     if isinstance(v, Row):
-        return tuple(_norm(x, digits) for x in v)
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
         if set(v) == {"key", "value"} and isinstance(v["key"], list):
             return tuple(sorted(zip(v["key"], [_norm(x, digits) for x in v["value"]]), key=repr))
