@@ -115,6 +115,7 @@ def score_rules(
     start: dt.date | None = None,
     end: dt.date | None = None,
     include_today: bool = True,
+    integer_average: bool = False,
 ) -> DataFrame:
     """Every valid rule scored for every covered product-day in ``[start, end]``.
 
@@ -134,7 +135,7 @@ def score_rules(
         history = history.where(
             F.col("search_date") >= F.date_sub(F.lit(start), max(periods))
         )
-    trailing = trailing_averages(history, periods, include_today)
+    trailing = trailing_averages(history, periods, include_today, integer_average)
     if start is not None:
         trailing = trailing.where(F.col("search_date") >= F.lit(start))
     if not include_today:
@@ -180,16 +181,18 @@ def evaluate_alerts(
     rules: DataFrame,
     day: dt.date | None = None,
     include_today: bool = True,
+    integer_average: bool = False,
 ) -> DataFrame:
     """The alerts of one day (default: the latest day of the statistics).
 
     Without ``include_today`` the baseline covers the preceding days only,
-    and products with no row in them give no pair.
+    and products with no row in them give no pair.  ``integer_average``
+    truncates the baseline of the integer count.
     """
     day = day or latest_day(stats)
     if day is None:
         return fires(_empty_scores(stats))
-    return fires(score_rules(stats, rules, day, day, include_today))
+    return fires(score_rules(stats, rules, day, day, include_today, integer_average))
 
 
 def baseline_variation(

@@ -71,7 +71,10 @@ def metric_series(stats: DataFrame) -> DataFrame:
 
 
 def trailing_averages(
-    stats: DataFrame, periods: Sequence[int] = SHIPPED_PERIODS, include_today: bool = True
+    stats: DataFrame,
+    periods: Sequence[int] = SHIPPED_PERIODS,
+    include_today: bool = True,
+    integer_average: bool = False,
 ) -> DataFrame:
     """Per product, day and period: the day's statistics and their trailing averages.
 
@@ -79,6 +82,8 @@ def trailing_averages(
     (``d - 1`` without ``include_today``); missing days are skipped, not
     zero.  Frames are ranges over the day number, so gaps are handled.  A
     product's history is one row per day, so the window groups stay small.
+    With ``integer_average`` the average of the integer count is truncated
+    (sum div rows), as SQL dialects that keep an integer type do.
     """
     order = F.unix_date("search_date")
     base = Window.partitionBy(*PRODUCT).orderBy(order)
@@ -90,6 +95,11 @@ def trailing_averages(
         window_cols[f"_days_{p}"] = F.count(F.lit(1)).over(w).cast("int")
         for m in METRICS:
             window_cols[f"_{m}_{p}"] = F.avg(F.col(m).cast("double")).over(w)
+        if integer_average:
+            rows = F.count(F.lit(1)).over(w)
+            window_cols[f"_count_{p}"] = F.floor(
+                F.sum(F.col("count").cast("long")).over(w) / rows
+            ).cast("double")
         per_period.append(
             F.struct(
                 F.lit(p).alias("period"),

@@ -97,6 +97,23 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return df.select(*[f.name for f in schema.fields])
 
 
+def read_dated_snapshot_arrays(spark: SparkSession, path: str) -> DataFrame:
+    """Read snapshot files that each hold one day as a JSON array of search entries.
+
+    Such files are named ``YYYY-MM-DD-<anything>.json``; the search date
+    comes from the file name and ``search_id`` is the entry's position in
+    the array.
+    """
+    entry = T.StructType([f for f in schemas.SNAPSHOT_ENTRY.fields if f.name not in ("search_date", "search_id")])
+    text = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("_file"))
+    return text.select(
+        F.to_date(F.substring("_file", 1, 10), "yyyy-MM-dd").alias("search_date"),
+        F.posexplode(F.from_json("value", T.ArrayType(entry))).alias("_pos", "_e"),
+    ).select(
+        "search_date", F.col("_pos").cast("long").alias("search_id"), "_e.*"
+    )
+
+
 def folder_value(value, max_chars: int = 60):
     """A partition folder value: the text itself, or for long texts a prefix and a hash.
 

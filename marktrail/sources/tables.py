@@ -49,6 +49,16 @@ def read_jdbc(
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def append_jdbc(
+    df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None
+) -> None:
+    """Append rows to a warehouse table over JDBC, matching columns by name."""
+    writer = df.write.mode("append").format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()
+
+
 class Tables:
     """The monitoring tables kept as ``<name>.parquet`` in one folder."""
 

@@ -105,3 +105,28 @@ def test_digest_rounds_for_display_only(spark, history, rule_set):
     assert "new 80.00" in lines[0] and "variation 0.125" in lines[0]
     assert "variation Infinity" in lines[1]
     assert lines[2].startswith("c p8")
+
+
+def test_integer_average_truncates_the_count_baseline(spark):
+    rows = [(JAN[7], "c", "q", 3, 1.0, 1.0, 1.0), (JAN[8], "c", "q", 4, 1.0, 1.0, 1.0)]
+    rs = rules(spark, [(0, "all", "all", 1, "count", 0.0)])
+    frac = alerts.evaluate_alerts(stats(spark, rows), rs, JAN[8]).first()
+    trunc = alerts.evaluate_alerts(stats(spark, rows), rs, JAN[8], integer_average=True).first()
+    assert frac["old_value"] == 3.5 and trunc["old_value"] == 3.0
+
+
+def test_dated_snapshot_arrays_read_with_positions(spark, tmp_path):
+    from marktrail.sources.files import read_dated_snapshot_arrays
+
+    # A made-up archived snapshot: one JSON array of search entries per day.
+    (tmp_path / "2024-01-05-raw_data.json").write_text(
+        '[{"search_terms": "a b", "keywords": ["x"], "category": "c", "name": "n", "data": '
+        '[{"id": "1", "title": "t", "condition": "new", "price": 5, "installments_rate": null,'
+        ' "seller_id": 77, "shipping_free": true}]},'
+        ' {"search_terms": "d", "keywords": [], "category": "c", "name": "m", "data": []}]'
+    )
+    rows = read_dated_snapshot_arrays(spark, str(tmp_path)).orderBy("search_id").collect()
+    assert [(r["search_date"], r["search_id"], len(r["data"])) for r in rows] == [
+        (JAN[5], 0, 1), (JAN[5], 1, 0)
+    ]
+    assert rows[0]["data"][0]["seller_id"] == "77" and rows[0]["data"][0]["price"] == 5.0
