@@ -13,29 +13,53 @@ def col_or_name(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def keyword_match(title: Column | str, keywords: Column | str) -> Column:
+def keyword_pattern(keywords: Column | str) -> Column:
+    """The keywords of one search as a single pattern, or null when there are none.
+
+    Keywords are joined into an alternation of non-capturing groups, so the
+    pattern is the same for every listing of a snapshot and the generated
+    code compiles it once per search instead of once per listing and
+    keyword.  Null keywords are skipped; an empty keyword matches everything.
+    """
+    kws = F.filter(col_or_name(keywords), lambda k: k.isNotNull())
+    return F.when(
+        F.size(kws) > 0, F.concat(F.lit("(?:"), F.array_join(kws, ")|(?:"), F.lit(")"))
+    )
+
+
+def needs_one_by_one(keywords: Column | str) -> Column:
+    """A keyword holding a backslash could use a back-reference, whose group
+    number the alternation would shift: such lists are tested keyword by
+    keyword."""
+    return F.coalesce(
+        F.exists(col_or_name(keywords), lambda k: F.instr(k, "\\") > 0), F.lit(False)
+    )
+
+
+def keyword_match(
+    title: Column | str,
+    keywords: Column | str,
+    pattern: Column | str | None = None,
+    one_by_one: Column | str | None = None,
+) -> Column:
     """True when the lower-cased title contains a match of any keyword.
 
     Keywords are unanchored, case-sensitive regular expressions; only the
     title is lower-cased.  A null or empty list, or a null title, matches
     nothing; a null keyword is skipped; an empty keyword matches every title.
-
-    The keywords of one search are joined into one alternation of
-    non-capturing groups, so the pattern is the same for every listing of a
-    snapshot and the generated code compiles it once per search instead of
-    once per listing and keyword.  A keyword holding a backslash could use a
-    back-reference, whose group number the alternation would shift; such
-    lists are tested keyword by keyword instead.
+    ``pattern`` and ``one_by_one`` may be columns precomputed per search with
+    ``keyword_pattern`` and ``needs_one_by_one``; otherwise they are derived
+    from ``keywords`` on each row.
     """
-    title = F.lower(col_or_name(title))
-    kws = F.filter(col_or_name(keywords), lambda k: k.isNotNull())
-    alternation = F.concat(F.lit("(?:"), F.array_join(kws, ")|(?:"), F.lit(")"))
-    one_by_one = F.exists(kws, lambda k: F.regexp_like(title, k))
-    needs_one_by_one = F.exists(kws, lambda k: F.instr(k, "\\") > 0)
+    title_lower = F.lower(col_or_name(title))
+    kws = col_or_name(keywords)
+    pattern = keyword_pattern(kws) if pattern is None else col_or_name(pattern)
+    one_by_one = needs_one_by_one(kws) if one_by_one is None else col_or_name(one_by_one)
+    each = F.exists(kws, lambda k: F.coalesce(F.regexp_like(title_lower, k), F.lit(False)))
     matched = (
-        F.when(F.size(kws) <= 0, F.lit(False))
-        .when(needs_one_by_one, one_by_one)
-        .otherwise(F.regexp_like(title, alternation))
+        F.when(pattern.isNull(), F.lit(False))
+        .when(one_by_one, each)
+        .otherwise(F.regexp_like(title_lower, pattern))
     )
     return F.coalesce(matched, F.lit(False))
 

@@ -32,9 +32,16 @@ def keep_new(listings: DataFrame) -> DataFrame:
     return listings.where(C.is_new("condition"))
 
 
+def title_excluded(listings: DataFrame):
+    """The keyword test, using the per-snapshot pattern when the rows carry it."""
+    if "_kw_pattern" in listings.columns:
+        return C.keyword_match("title", "keywords", "_kw_pattern", "_kw_each")
+    return C.keyword_match("title", "keywords")
+
+
 def exclude_keywords(listings: DataFrame) -> DataFrame:
     """drop listings whose lower-cased title matches a keyword of their search."""
-    return listings.where(~C.keyword_match("title", "keywords"))
+    return listings.where(~title_excluded(listings))
 
 
 def exclude_cheap_free_shipping(
@@ -155,7 +162,7 @@ def cleaning_funnel(
     rows = explode_listings(distinct_snapshots(snapshots), outer=True)
     present = F.col("position").isNotNull()
     f1 = present & C.is_new("condition")
-    f2 = f1 & ~C.keyword_match("title", "keywords")
+    f2 = f1 & ~title_excluded(rows)
     f3 = f2 & ~C.cheap_free_shipping("price", "shipping_free", threshold)
     f4 = f3 & ~C.interest_free("installments_rate")
     flagged = rows.select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marktrail.functions.columns import keyword_pattern, needs_one_by_one
 from marktrail.schemas import LISTING_FIELDS
 
 SNAPSHOT_KEYS = ["search_date", "search_id"]
@@ -25,10 +26,15 @@ def explode_listings(snapshots: DataFrame, outer: bool = False) -> DataFrame:
     """One row per listing with its position in the snapshot's data array.
 
     The snapshot's search context (terms, keywords, category, name) rides
-    along.  With ``outer`` a snapshot without listings keeps one row whose
-    position is null, so per-search counts can report zero.
+    along, with the keyword pattern built once per snapshot row
+    (``_kw_pattern``, ``_kw_each``) rather than once per listing.  With
+    ``outer`` a snapshot without listings keeps one row whose position is
+    null, so per-search counts can report zero.
     """
     explode = F.posexplode_outer if outer else F.posexplode
+    snapshots = snapshots.withColumns(
+        {"_kw_pattern": keyword_pattern("keywords"), "_kw_each": needs_one_by_one("keywords")}
+    )
     cols = [c for c in snapshots.columns if c != "data"]
     return snapshots.select(*cols, explode("data").alias("position", "_l")).select(
         *cols,
