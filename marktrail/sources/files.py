@@ -55,9 +55,12 @@ def read_rules_config(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_jsonl(
-    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists"
 ) -> None:
-    """Write JSON Lines, keeping null fields as explicit nulls."""
+    """Write JSON Lines, keeping null fields as explicit nulls.
+
+    By default an existing folder is an error, never silently replaced.
+    """
     writer = df.write.mode(mode).option("ignoreNullFields", "false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
