@@ -198,7 +198,7 @@ def evaluate_alerts(
 def baseline_variation(
     stats: DataFrame, rules: DataFrame, day: dt.date | None = None
 ) -> DataFrame:
-    """Every valid rule and covered product on ``day`` with its score and verdict."""
+    """Every valid rule and covered product on ``day`` with its score and whether it fires."""
     day = day or latest_day(stats)
     if day is None:
         scores = _empty_scores(stats)
