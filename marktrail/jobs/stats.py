@@ -82,3 +82,8 @@ def cleaned_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     cleaned = cleaning.clean_snapshots(Tables(spark, tables_dir).listing_snapshots())
     return stats.daily_price_stats(cleaned.checkpoint(eager=True))
+
+
+def cheapest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored listings offered at each product's lowest price of the day."""
+    return stats.cheapest_listings(Tables(spark, tables_dir).products_filtered())

@@ -203,3 +203,19 @@ def loaded_dates(table: DataFrame, table_name: str | None = None) -> DataFrame:
     if table_name is not None:
         out = out.select(F.lit(table_name).alias("table_name"), "search_date", "rows")
     return out
+
+
+def cheapest_listings(listings: DataFrame) -> DataFrame:
+    """Per product and day, every stored listing offered at the day's lowest price.
+
+    The minimum is an aggregate combined map-side and joined back on the
+    product-day, so a product holding a large share of the listings is not
+    gathered into one window task; adaptive execution splits a skewed side
+    of the join.  Repeated rows of one listing count once.
+    """
+    lowest = listings.groupBy(*PRODUCT_DAY).agg(F.min("price").alias("price"))
+    return (
+        listings.join(lowest, [*PRODUCT_DAY, "price"], "left_semi")
+        .select(*PRODUCT_DAY, "price", "id", "title", "seller_id")
+        .distinct()
+    )
