@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marktrail.functions.columns import title_tokens
+from marktrail.session import ensure_checkpoint_dir
 
 
 def listing_catalogue(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
@@ -27,8 +28,16 @@ def listing_catalogue(snapshots: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def match_titles(watchlist: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """(search_id, id, title) for every catalogue title holding all the search's words."""
-    items = catalogue.select("id", "title", F.array_distinct(title_tokens("title")).alias("words"))
+    """(search_id, id, title) for every catalogue title holding all the search's words.
+
+    The tokenised catalogue feeds both the word counts and the candidate
+    join, so it is checkpointed (to the shared checkpoint folder) once
+    instead of being deduplicated and tokenised twice.
+    """
+    ensure_checkpoint_dir(catalogue.sparkSession)
+    items = catalogue.select(
+        "id", "title", F.array_distinct(title_tokens("title")).alias("words")
+    ).checkpoint(eager=True)
     postings = items.select("id", "title", "words", F.explode("words").alias("word"))
     frequency = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     searches = watchlist.select(
