@@ -1,7 +1,6 @@
 """Cleaning rules on hand-made listings, including the null and boundary cases."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from marktrail.operators import cleaning, stats
 from tests.builders import DAY, listing, snapshots

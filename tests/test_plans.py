@@ -4,7 +4,6 @@ import datetime as dt
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from marktrail.jobs import alerts as alert_jobs
 from marktrail.jobs import cleaning as cleaning_jobs
