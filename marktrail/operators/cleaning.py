@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marktrail.functions import columns as C
+from marktrail.functions.joins import broadcast_if_small
+from marktrail.functions.median import exact_median
 from marktrail.operators.snapshots import SNAPSHOT_KEYS, distinct_snapshots, explode_listings
 
 DEFAULT_SHIPPING_THRESHOLD = 8000
@@ -72,31 +74,27 @@ def price_band(listings: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> Data
     """Per group: listing count, exact median and sample deviation of the prices.
 
     The median averages the two middle values of an even count; the deviation
-    is null below two prices.  Groups are whole snapshots, which already sit
-    in one task as a single row each, so the plain median aggregate adds no
-    new bottleneck here.
+    is null below two prices.  Everything is aggregated map-side first and
+    the median is the distributed exact median, so a search holding a large
+    share of the listings is not gathered into one task.
     """
-    return listings.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.median("price").cast("double").alias("median"),
-        F.stddev_samp("price").alias("stddev"),
-    )
+    return exact_median(
+        listings,
+        keys,
+        "price",
+        extra_aggs=[F.count(F.lit(1)).alias("n"), F.stddev_samp("price").alias("stddev")],
+    ).select(*keys, "n", "median", "stddev")
 
 
 def with_price_band(listings: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> DataFrame:
     """Attach each group's median and deviation to its rows.
 
-    A window over the group: the rows are already hash-partitioned by search
-    and day (``distinct_snapshots``), so this adds no shuffle and reads the
-    snapshots once, where an aggregate joined back would scan them twice.
+    The band has one row per group and is materialised by the median, so it
+    is broadcast when its counted size allows and otherwise joined by
+    shuffle with adaptive skew splitting.
     """
-    w = Window.partitionBy(*keys)
-    return listings.withColumns(
-        {
-            "median": F.median("price").over(w).cast("double"),
-            "stddev": F.stddev_samp("price").over(w),
-        }
-    )
+    band = broadcast_if_small(price_band(listings, keys).drop("n"))
+    return listings.join(band, list(keys), "left")
 
 
 def split_outliers(
@@ -174,15 +172,9 @@ def cleaning_funnel(
         f3.alias("f3"),
         f4.alias("f4"),
     )
-    w = Window.partitionBy(*SNAPSHOT_KEYS)
-    kept_price = F.when(F.col("f4"), F.col("price"))
+    band = broadcast_if_small(price_band(flagged.where("f4"), SNAPSHOT_KEYS).drop("n"))
     return (
-        flagged.withColumns(
-            {
-                "median": F.median(kept_price).over(w).cast("double"),
-                "stddev": F.stddev_samp(kept_price).over(w),
-            }
-        )
+        flagged.join(band, SNAPSHOT_KEYS, "left")
         .withColumn("f5", F.col("f4") & ~C.outside_band("price", "median", "stddev", k))
         .groupBy(*SNAPSHOT_KEYS)
         .agg(

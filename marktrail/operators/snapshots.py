@@ -15,11 +15,11 @@ CONTEXT = ["search_terms", "keywords", "category", "name"]
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """Drop snapshot rows stored twice, keeping differing rows of one search and day.
 
-    Rows are first hash-partitioned by search and day.  That one shuffle also
-    satisfies every later grouping by search and day (the trim statistics and
-    their join back), so the exploded listings never move between tasks.
+    Copies are combined map-side before the shuffle, which is keyed by the
+    whole row: however many copies of one snapshot exist, at most one per
+    input task moves, and the distinct rows spread evenly over the tasks.
     """
-    return snapshots.repartition(*SNAPSHOT_KEYS).dropDuplicates()
+    return snapshots.dropDuplicates()
 
 
 def explode_listings(snapshots: DataFrame, outer: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktrail import schemas
@@ -20,8 +20,13 @@ def first_landing(snapshots: DataFrame) -> DataFrame:
     processed one by one.
     """
     day = F.to_date("landed_at")
-    first = F.min(day).over(Window.partitionBy("search_date"))
-    return snapshots.withColumn("_first", first).where(day == F.col("_first")).drop("_first")
+    # One row per search date: a calendar-bounded table, safe to broadcast.
+    first = snapshots.groupBy("search_date").agg(F.min(day).alias("_first"))
+    return (
+        snapshots.join(F.broadcast(first), "search_date")
+        .where(day == F.col("_first"))
+        .drop("_first")
+    )
 
 
 def snapshot_batch_loader(

@@ -112,7 +112,6 @@ def test_empty_snapshot_reports_zeros(spark):
     assert (r["raw"], r["after_f1"], r["after_f5"]) == (0, 0, 0)
 
 
-def test_plan_has_no_python_and_one_exchange_before_the_trim(spark, case_a):
+def test_plan_has_no_python(spark, case_a):
     plan = cleaning.clean_snapshots(case_a)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
-    assert plan.count("Exchange hashpartitioning(search_date") == 1

@@ -69,11 +69,16 @@ def test_page_results_are_shuffled_once(spark, sf001):
     assert sum(bool(re.search(r"\bresults#", o)) for o in outputs) == 1
 
 
-def test_snapshots_are_shuffled_once(spark, sf001):
+def test_snapshot_copies_combine_before_one_shuffle(spark, sf001):
     from marktrail.operators import cleaning
 
-    outputs = shuffle_outputs(cleaning.clean_snapshots(Tables(spark, sf001).listing_snapshots()))
-    assert len(outputs) == 1
+    df = cleaning.clean_snapshots(Tables(spark, sf001).listing_snapshots())
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "data#" in shuffles[0]
+    below = final[final.index("Exchange hashpartitioning"):]
+    assert "HashAggregate(keys=[landed_at" in below
 
 
 def test_scope_matching_is_an_equi_join(spark, sf001):
