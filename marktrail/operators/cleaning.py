@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marktrail.functions import columns as C
 from marktrail.functions.joins import broadcast_if_small
-from marktrail.functions.median import exact_median
+from marktrail.session import ensure_checkpoint_dir
 from marktrail.operators.snapshots import SNAPSHOT_KEYS, distinct_snapshots, explode_listings
 
 DEFAULT_SHIPPING_THRESHOLD = 8000
@@ -74,27 +74,32 @@ def price_band(listings: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> Data
     """Per group: listing count, exact median and sample deviation of the prices.
 
     The median averages the two middle values of an even count; the deviation
-    is null below two prices.  Everything is aggregated map-side first and
-    the median is the distributed exact median, so a search holding a large
-    share of the listings is not gathered into one task.
+    is null below two prices.  All three combine map-side before the shuffle.
+    The median's final merge holds one group's distinct prices; a snapshot
+    group's prices come from one or a few snapshot rows, which a single task
+    already holds, so this adds no larger unit of work.
     """
-    return exact_median(
-        listings,
-        keys,
-        "price",
-        extra_aggs=[F.count(F.lit(1)).alias("n"), F.stddev_samp("price").alias("stddev")],
-    ).select(*keys, "n", "median", "stddev")
+    return listings.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.median("price").cast("double").alias("median"),
+        F.stddev_samp("price").alias("stddev"),
+    )
 
 
 def with_price_band(listings: DataFrame, keys: Sequence[str] = SNAPSHOT_KEYS) -> DataFrame:
     """Attach each group's median and deviation to its rows.
 
-    The band has one row per group and is materialised by the median, so it
-    is broadcast when its counted size allows and otherwise joined by
-    shuffle with adaptive skew splitting.
+    The band (one row per group) is checkpointed to the shared checkpoint
+    folder, counted, and broadcast when small enough; otherwise it is joined
+    by shuffle with adaptive skew splitting.  Listings never gather by group.
     """
-    band = broadcast_if_small(price_band(listings, keys).drop("n"))
-    return listings.join(band, list(keys), "left")
+    return listings.join(_band(listings, keys), list(keys), "left")
+
+
+def _band(listings: DataFrame, keys: Sequence[str]) -> DataFrame:
+    ensure_checkpoint_dir(listings.sparkSession)
+    band = price_band(listings, keys).drop("n").checkpoint(eager=True)
+    return broadcast_if_small(band)
 
 
 def split_outliers(
@@ -172,7 +177,7 @@ def cleaning_funnel(
         f3.alias("f3"),
         f4.alias("f4"),
     )
-    band = broadcast_if_small(price_band(flagged.where("f4"), SNAPSHOT_KEYS).drop("n"))
+    band = _band(flagged.where("f4"), SNAPSHOT_KEYS)
     return (
         flagged.join(band, SNAPSHOT_KEYS, "left")
         .withColumn("f5", F.col("f4") & ~C.outside_band("price", "median", "stddev", k))
