@@ -82,3 +82,13 @@ def test_export_round_trips_awkward_names(spark):
     assert sorted(files.read_export(spark, out).collect()) == sorted(df.collect())
     folders = glob.glob(f"{out}/*/*/*")
     assert len(folders) == 3 and all(len(os.path.basename(f).encode()) < 255 for f in folders)
+
+
+def test_landed_pages_round_trip_as_json_lines(spark):
+    from tests.builders import page, pages
+
+    df = pages(spark, [page(1, 0, 200, 3, 3), page(1, 50, 503, 0, 0)])
+    out = fresh_dir(spark, "t-pages")
+    files.write_jsonl(df, out)
+    back = files.read_jsonl(spark, out, schemas.SEARCH_PAGES)
+    assert sorted(back.collect()) == sorted(df.collect())
