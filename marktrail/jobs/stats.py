@@ -87,3 +87,8 @@ def cleaned_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cheapest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored listings offered at each product's lowest price of the day."""
     return stats.cheapest_listings(Tables(spark, tables_dir).products_filtered())
+
+
+def listing_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day price moves of every stored listing."""
+    return stats.listing_price_moves(Tables(spark, tables_dir).products_filtered())

@@ -219,3 +219,29 @@ def cheapest_listings(listings: DataFrame) -> DataFrame:
         .select(*PRODUCT_DAY, "price", "id", "title", "seller_id")
         .distinct()
     )
+
+
+def listing_price_moves(listings: DataFrame) -> DataFrame:
+    """Each stored listing's price per day against its previous day seen.
+
+    A listing keeps its id across days while its price drifts.  Per product,
+    listing and day the lowest stored price counts (a listing can appear
+    twice in a day); ``previous_date`` and ``previous_price`` are those of
+    the listing's latest earlier day, and ``change`` is the relative move
+    (null on the first day, or when the previous price is 0).  The window
+    groups one listing's days, which the calendar bounds.
+    """
+    daily_price = listings.groupBy(*PRODUCT, "id", "search_date").agg(F.min("price").alias("price"))
+    w = Window.partitionBy(*PRODUCT, "id").orderBy("search_date")
+    return (
+        daily_price.withColumn("previous_date", F.lag("search_date").over(w))
+        .withColumn("previous_price", F.lag("price").over(w))
+        .withColumn(
+            "change",
+            F.when(
+                F.col("previous_price") != 0,
+                (F.col("price") - F.col("previous_price")) / F.col("previous_price"),
+            ),
+        )
+        .select(*PRODUCT_DAY, "id", "price", "previous_date", "previous_price", "change")
+    )
