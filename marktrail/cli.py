@@ -4,7 +4,9 @@ Commands:
 
 * ``daily``: assemble, clean, load, summarise and alert one search date;
 * ``backfill``: replay archived snapshots into the histories;
-* ``job``: run one table job by name and write its result as Parquet.
+* ``job``: run one table job by name and write its result as Parquet;
+* ``ingest-snapshots`` / ``ingest-pages``: load whatever landed since the
+  last run (Structured Streaming with an available-now trigger).
 
 The watchlist and the alert rules may be Parquet tables or the JSON
 configuration arrays (``.json``), whose array positions become the ids.
@@ -25,6 +27,8 @@ from marktrail.plans.loading import HistoryTable
 from marktrail.session import build_session
 from marktrail.sources import files
 from marktrail.sources.tables import read_parquet
+from marktrail.streaming import pages as page_stream
+from marktrail.streaming import snapshots as snapshot_stream
 
 JOB_MODULES = (cleaning, pages, stats, alerts)
 
@@ -86,6 +90,21 @@ def main(argv: list[str] | None = None) -> None:
     j.add_argument("--tables", required=True, help="folder of <table>.parquet files")
     j.add_argument("--out", required=True, help="Parquet folder for the result (must not exist)")
 
+    s = sub.add_parser("ingest-snapshots", help="load snapshot files landed since the last run")
+    s.add_argument("--source", required=True, help="landing folder of snapshot files (Parquet)")
+    s.add_argument("--warehouse", required=True)
+    s.add_argument("--checkpoint", required=True, help="stream progress folder")
+    s.add_argument("--load-date")
+
+    p = sub.add_parser("ingest-pages", help="stage landed pages and load the search days they close")
+    p.add_argument("--source", required=True, help="landing folder of page files (Parquet)")
+    p.add_argument("--watchlist", required=True)
+    p.add_argument("--warehouse", required=True)
+    p.add_argument("--outputs", required=True, help="folder for staged pages and snapshots")
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--complete-after-days", type=int, default=page_stream.DEFAULT_COMPLETE_AFTER_DAYS)
+    p.add_argument("--load-date")
+
     args = parser.parse_args(argv)
     spark = build_session()
     if args.command == "daily":
@@ -112,6 +131,24 @@ def main(argv: list[str] | None = None) -> None:
             _date(args.load_date),
             args.shipping_threshold,
         )
+    elif args.command == "ingest-snapshots":
+        products, _ = _histories(spark, args.warehouse)
+        snapshot_stream.ingest_snapshots(
+            spark, args.source, products, args.checkpoint, _date(args.load_date)
+        )
+    elif args.command == "ingest-pages":
+        products, _ = _histories(spark, args.warehouse)
+        page_stream.ingest_pages(
+            spark,
+            args.source,
+            _config_or_table(spark, args.watchlist, "watchlist"),
+            products,
+            f"{args.outputs}/staged-pages",
+            f"{args.outputs}/snapshots",
+            args.checkpoint,
+            _date(args.load_date),
+            args.complete_after_days,
+        )
     else:
         find_job(args.name)(spark, args.tables).write.parquet(args.out)
 

@@ -31,3 +31,19 @@ def test_daily_command_loads_the_day(spark, sf001):
     stored = spark.read.parquet(f"{warehouse}/products_filtered")
     assert stored.where(F.col("search_date") == day).count() > 0
     assert {r[0] for r in stored.select("load_date").distinct().collect()} == {dt.date(2025, 5, 26)}
+
+
+def test_ingest_snapshots_command_resumes(spark, sf001):
+    t = Tables(spark, sf001)
+    landing, warehouse, state = (fresh_dir(spark, n) for n in ("t-cli-land", "t-cli-wh", "t-cli-state"))
+    snaps = t.listing_snapshots()
+    days = sorted(r[0] for r in snaps.select("search_date").distinct().collect())
+    args = ["ingest-snapshots", "--source", landing, "--warehouse", warehouse,
+            "--checkpoint", state, "--load-date", "2025-05-26"]
+    snaps.where(F.col("search_date") <= days[3]).write.mode("append").parquet(landing)
+    cli.main(args)
+    first = spark.read.parquet(f"{warehouse}/products_filtered").select("search_date").distinct().count()
+    snaps.where(F.col("search_date") > days[3]).write.mode("append").parquet(landing)
+    cli.main(args)
+    after = spark.read.parquet(f"{warehouse}/products_filtered").select("search_date").distinct().count()
+    assert first == 4 and after == len(days)
