@@ -81,10 +81,10 @@ def backfill(
     statistics.
     """
     spark = snapshots.sparkSession
-    before = {r[0] for r in stats_table.stored_dates().collect()}
+    before = set(stats_table.date_list())
     append_new_dates(cleaning.clean_snapshots(snapshots, shipping_threshold), products, load_date)
     load_price_analysis(products, stats_table, load_date)
-    after = {r[0] for r in stats_table.stored_dates().collect()}
+    after = set(stats_table.date_list())
     new_days = sorted(after - before)
     if not new_days:
         return read_alerts(spark, outputs.alerts).where(F.lit(False))
