@@ -56,3 +56,17 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert three == thirteen
+
+
+def test_page_assembly_does_not_depend_on_row_order(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marktrail.operators import pages
+
+    raw = Tables(spark, os.path.join(data_root, "odd")).search_pages()
+    shuffled = raw.orderBy(F.rand(7)).repartition(7)
+    a = sorted(tuple(r) for r in pages.assemble_results(raw).collect())
+    b = sorted(tuple(r) for r in pages.assemble_results(shuffled).collect())
+    assert a == b
