@@ -70,3 +70,17 @@ def test_page_assembly_does_not_depend_on_row_order(spark, data_root):
     a = sorted(tuple(r) for r in pages.assemble_results(raw).collect())
     b = sorted(tuple(r) for r in pages.assemble_results(shuffled).collect())
     assert a == b
+
+
+def test_cleaning_does_not_depend_on_row_order(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from marktrail.operators import cleaning
+
+    raw = Tables(spark, os.path.join(data_root, "odd")).listing_snapshots()
+    shuffled = raw.orderBy(F.rand(11)).repartition(5)
+    a = sorted(tuple(r) for r in cleaning.clean_snapshots(raw).collect())
+    b = sorted(tuple(r) for r in cleaning.clean_snapshots(shuffled).collect())
+    assert a == b
