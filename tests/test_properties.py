@@ -65,11 +65,12 @@ def test_page_assembly_does_not_depend_on_row_order(spark, data_root):
 
     from marktrail.operators import pages
 
+    from tests.oracle import compare
+
     raw = Tables(spark, os.path.join(data_root, "odd")).search_pages()
     shuffled = raw.orderBy(F.rand(7)).repartition(7)
-    a = sorted(tuple(r) for r in pages.assemble_results(raw).collect())
-    b = sorted(tuple(r) for r in pages.assemble_results(shuffled).collect())
-    assert a == b
+    report = compare(pages.assemble_results(raw).collect(), pages.assemble_results(shuffled).collect())
+    assert report is None, report
 
 
 def test_cleaning_does_not_depend_on_row_order(spark, data_root):
@@ -79,8 +80,9 @@ def test_cleaning_does_not_depend_on_row_order(spark, data_root):
 
     from marktrail.operators import cleaning
 
+    from tests.oracle import compare
+
     raw = Tables(spark, os.path.join(data_root, "odd")).listing_snapshots()
     shuffled = raw.orderBy(F.rand(11)).repartition(5)
-    a = sorted(tuple(r) for r in cleaning.clean_snapshots(raw).collect())
-    b = sorted(tuple(r) for r in cleaning.clean_snapshots(shuffled).collect())
-    assert a == b
+    report = compare(cleaning.clean_snapshots(raw).collect(), cleaning.clean_snapshots(shuffled).collect())
+    assert report is None, report
