@@ -125,7 +125,11 @@ def metric_value(metric: Column | str, prefix: str = "", suffix: str = "") -> Co
 
 
 def fixed(value: Column | str, decimals: int) -> Column:
-    """Text with exactly ``decimals`` places, half away from zero; Infinity as such."""
+    """Text with exactly ``decimals`` places; Infinity as such.
+
+    Halves round away from zero on the value's shortest decimal form, as a
+    reader sees it: 0.125 gives 0.13 and 2.675 gives 2.68.
+    """
     return F.format_string(f"%.{decimals}f", col_or_name(value))
 
 

@@ -130,3 +130,14 @@ def test_dated_snapshot_arrays_read_with_positions(spark, tmp_path):
         (JAN[5], 0, 1), (JAN[5], 1, 0)
     ]
     assert rows[0]["data"][0]["seller_id"] == "77" and rows[0]["data"][0]["price"] == 5.0
+
+
+def test_display_rounding_is_half_away_from_zero(spark):
+    from pyspark.sql import functions as F
+
+    from marktrail.functions.columns import fixed
+
+    df = spark.createDataFrame([(0.125,), (2.675,), (-0.125,), (float("inf"),)], "v double")
+    got = [r[0] for r in df.select(fixed("v", 2)).collect()]
+    assert got == ["0.13", "2.68", "-0.13", "Infinity"]
+    assert df.select(fixed(F.lit(0.0625), 3)).first()[0] == "0.063"
