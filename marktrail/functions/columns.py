@@ -133,6 +133,12 @@ def fixed(value: Column | str, decimals: int) -> Column:
     return F.format_string(f"%.{decimals}f", col_or_name(value))
 
 
+def plain(value: Column | str, max_decimals: int = 12) -> Column:
+    """A number as plain decimal text without trailing zeros (0.0001, not 1.0E-4)."""
+    text = F.format_string(f"%.{max_decimals}f", col_or_name(value))
+    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+
+
 def label(category: Column | str, name: Column | str) -> Column:
     """Product label: category, a space, name."""
     return F.concat(col_or_name(category), F.lit(" "), col_or_name(name))

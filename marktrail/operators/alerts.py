@@ -271,7 +271,7 @@ def alert_digest(alerts: DataFrame) -> DataFrame:
         F.concat(F.lit("new "), C.fixed("new_value", 2)),
         F.concat(F.lit("old "), C.fixed("old_value", 2)),
         F.concat(F.lit("variation "), C.fixed("variation", 3)),
-        F.concat(F.lit("threshold "), F.col("alert_threshold").cast("string")),
+        F.concat(F.lit("threshold "), C.plain("alert_threshold")),
     )
     entries = alerts.select(
         "search_date",

@@ -141,3 +141,10 @@ def test_display_rounding_is_half_away_from_zero(spark):
     got = [r[0] for r in df.select(fixed("v", 2)).collect()]
     assert got == ["0.13", "2.68", "-0.13", "Infinity"]
     assert df.select(fixed(F.lit(0.0625), 3)).first()[0] == "0.063"
+
+
+def test_thresholds_print_as_plain_decimals(spark):
+    from marktrail.functions.columns import plain
+
+    df = spark.createDataFrame([(0.05,), (0.0001,), (0.0,), (2.0,), (12.5,)], "v double")
+    assert [r[0] for r in df.select(plain("v")).collect()] == ["0.05", "0.0001", "0", "2", "12.5"]
