@@ -129,6 +129,12 @@ def _loaded(content: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(parse_ranks(content), pattern)
 
 
+def vocabulary_size(rank_file: str | None = None) -> int:
+    """Number of tokens; the first id that stands for none."""
+    with open(rank_file or default_rank_file(), "rb") as source:
+        return len(parse_ranks(source.read()))
+
+
 def _shared(docs: DataFrame, rank_file: str | None):
     """The rank file's content, sent to every executor once."""
     with open(rank_file or default_rank_file(), "rb") as source:

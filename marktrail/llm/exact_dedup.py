@@ -23,7 +23,9 @@ DEFAULT_BLOCK_BYTES = 8192
 
 def normalised(text):
     """Column ``text`` with each run of ASCII white space as one space; null is empty."""
-    return F.regexp_replace(F.coalesce(text, F.lit("")), "[\\x20\\x09-\\x0D]+", " ")
+    # A lone space is left unmatched: it is most of all white space and stays as it is.
+    runs = "\\x20[\\x20\\x09-\\x0D]+|[\\x09-\\x0D][\\x20\\x09-\\x0D]*"
+    return F.regexp_replace(F.coalesce(text, F.lit("")), runs, " ")
 
 
 def _digest(block):
@@ -135,7 +137,7 @@ def exact_duplicates(
     known = identity.distinct().select(F.col("id").alias("known_id"), F.col("version").alias("known"), "level", "name")
     found = rows.join(
         known, F.col("id").eqNullSafe(F.col("known_id")) & (F.col("version") == F.col("known"))
-    ).select("id", "text_sha256", "level", "name")
+    ).select("id", "text_sha256", "level", "name").checkpoint()
     groups = found.groupBy("level", "name").agg(
         F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )

@@ -1,11 +1,12 @@
-"""Ready-to-run jobs over a folder holding ``documents`` and ``benchmark``."""
+"""Ready-to-run jobs over a folder of ``<table>.parquet`` files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktrail.llm import bpe, decontaminate, exact_dedup, language, simhash
+from marktrail.llm import bpe, decontaminate, exact_dedup, html_text, language, likelihood, packing, simhash, warc
+from marktrail.session import fresh_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -50,3 +51,33 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of equal texts of every document and the one that stays."""
     return exact_dedup.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to WARC files and return what the files say about it."""
+    folder = fresh_dir(spark, "warc")
+    warc.write_archive(_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archive(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page and its length in characters."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
+
+
+def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document, write the ids as packed matrices and read them back."""
+    folder = fresh_dir(spark, "packed")
+    encoded = bpe.encode_texts(_table(spark, tables_dir, "documents"))
+    packing.pack_tokens(encoded, bpe.vocabulary_size()).write.parquet(folder)
+    return spark.read.schema(packing.PACKED).parquet(folder)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is under a network trained on all of them."""
+    docs = _table(spark, tables_dir, "documents")
+    return likelihood.score_documents(docs, likelihood.fit(docs))
