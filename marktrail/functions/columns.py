@@ -59,7 +59,8 @@ def keyword_match(
     matched = (
         F.when(pattern.isNull(), F.lit(False))
         .when(one_by_one, each)
-        .otherwise(F.regexp_like(title_lower, pattern))
+        # Unlike regexp_like, this keeps the compiled pattern from one listing to the next.
+        .otherwise(F.regexp_instr(title_lower, pattern) > 0)
     )
     return F.coalesce(matched, F.lit(False))
 
@@ -133,10 +134,11 @@ def fixed(value: Column | str, decimals: int) -> Column:
     return F.format_string(f"%.{decimals}f", col_or_name(value))
 
 
-def plain(value: Column | str, max_decimals: int = 12) -> Column:
+def plain(value: Column | str) -> Column:
     """A number as plain decimal text without trailing zeros (0.0001, not 1.0E-4)."""
-    text = F.format_string(f"%.{max_decimals}f", col_or_name(value))
-    return F.regexp_replace(F.regexp_replace(text, r"(\.\d*?)0+$", "$1"), r"\.$", "")
+    # Room for every digit of the smallest double.
+    text = F.format_string("%.340f", col_or_name(value))
+    return F.regexp_replace(text, r"\.?0+$", "")
 
 
 def label(category: Column | str, name: Column | str) -> Column:

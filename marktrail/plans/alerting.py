@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktrail import schemas
+from marktrail.sources.tables import read_if_present
 
 
 def store_alerts(alerts: DataFrame, path: str, days: Sequence) -> None:
@@ -34,11 +35,11 @@ def store_alerts(alerts: DataFrame, path: str, days: Sequence) -> None:
 
 def read_alerts(spark: SparkSession, path: str) -> DataFrame:
     """Stored alerts without the per-day markers."""
-    df = spark.read.schema(schemas.ALERTS).parquet(path)
+    df = read_if_present(spark, path, schemas.ALERTS)
     return df.where(F.col("rule_id").isNotNull()).select(*schemas.ALERT_COLUMNS)
 
 
 def evaluated_days(spark: SparkSession, path: str) -> DataFrame:
     """Days whose alerts are stored, with their alert count (0 for quiet days)."""
-    df = spark.read.schema(schemas.ALERTS).parquet(path)
+    df = read_if_present(spark, path, schemas.ALERTS)
     return df.groupBy("search_date").agg(F.count("rule_id").alias("alerts"))

@@ -16,16 +16,20 @@ by one, and a rerun after a failure only does the dates still missing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktrail.operators import alerts as alert_ops
 from marktrail.operators import cleaning, pages
-from marktrail.plans.alerting import read_alerts, store_alerts
+from marktrail.plans.alerting import evaluated_days, read_alerts, store_alerts
 from marktrail.plans.loading import HistoryTable, append_new_dates, load_price_analysis
 from marktrail.sources import files
+from marktrail.sources.tables import read_if_present
+
+DIGEST = "search_date date, alert_count long, subject string, body string"
 
 
 @dataclass
@@ -60,7 +64,7 @@ def run_daily(
     raised = alert_ops.evaluate_alerts(stats_table.read(), rules, day)
     store_alerts(raised, outputs.alerts, [day])
     stored = read_alerts(spark, outputs.alerts).where(F.col("search_date") == F.lit(day))
-    _write_digest(alert_ops.alert_digest(stored), outputs.digest)
+    _write_digest(alert_ops.alert_digest(stored), outputs.digest, [day])
     return stored
 
 
@@ -75,31 +79,40 @@ def backfill(
 ) -> DataFrame:
     """Replay archived snapshots; return the alerts of the newly summarised dates.
 
-    Listing dates already stored are skipped, statistics are added for every
-    stored listing date without them, and alerts are evaluated (with windows
-    over the updated statistics) for exactly the dates that gained
-    statistics.
+    Listing dates already stored are skipped before anything is cleaned,
+    statistics are added for every stored listing date without them, and alerts
+    are evaluated (with windows over the updated statistics) for every date
+    whose statistics were loaded and whose alerts aren't stored yet.  So a run
+    that stopped halfway is finished by the next.
     """
     spark = snapshots.sparkSession
-    before = set(stats_table.date_list())
-    append_new_dates(cleaning.clean_snapshots(snapshots, shipping_threshold), products, load_date)
+    missing = snapshots.where(~F.col("search_date").isin(products.date_list()))
+    append_new_dates(cleaning.clean_snapshots(missing, shipping_threshold), products, load_date)
     load_price_analysis(products, stats_table, load_date)
-    after = set(stats_table.date_list())
-    new_days = sorted(after - before)
+    evaluated = {row["search_date"] for row in evaluated_days(spark, outputs.alerts).collect()}
+    new_days = sorted(set(stats_table.published()) - evaluated)
     if not new_days:
         return read_alerts(spark, outputs.alerts).where(F.lit(False))
     history = alert_ops.score_rules(stats_table.read(), rules, min(new_days), max(new_days))
-    raised = alert_ops.fires(history.where(F.col("search_date").isin(new_days)))
+    raised = alert_ops.fires(history.where(F.col("search_date").isin(new_days))).checkpoint()
+    # The digest comes first: once a day's alerts are stored, no later run returns to it.
+    _write_digest(alert_ops.alert_digest(raised), outputs.digest, new_days)
     store_alerts(raised, outputs.alerts, new_days)
-    stored = read_alerts(spark, outputs.alerts).where(F.col("search_date").isin(new_days))
-    _write_digest(alert_ops.alert_digest(stored), outputs.digest)
-    return stored
+    return read_alerts(spark, outputs.alerts).where(F.col("search_date").isin(new_days))
 
 
-def _write_digest(digest: DataFrame, path: str) -> None:
+def _write_digest(digest: DataFrame, path: str, days: Sequence[dt.date]) -> None:
+    """Replace the digests of ``days``; a day without alerts gets a row without a message."""
+    quiet = digest.sparkSession.createDataFrame([(day,) for day in days], "search_date date")
     (
-        digest.write.mode("overwrite")
+        quiet.join(digest, "search_date", "left")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("search_date")
         .parquet(path)
     )
+
+
+def read_digest(spark: SparkSession, path: str) -> DataFrame:
+    """Stored digests of the days that have alerts."""
+    return read_if_present(spark, path, DIGEST).where(F.col("alert_count").isNotNull())

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -117,15 +117,21 @@ def read_dated_snapshot_arrays(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def folder_value(value, max_chars: int = 60):
-    """A partition folder value: the text itself, or for long texts a prefix and a hash.
+#: Most bytes that file systems allow in a folder name.
+FOLDER_BYTES = 255
 
-    File systems cap a folder name at about 255 bytes, and a product name
-    can be longer; the shortened name stays unique through the hash.
+
+def folder_value(value, folder: str) -> Column:
+    """A partition folder value: the text itself, or a prefix and a hash if the name gets too long.
+
+    The folder is called ``folder=value``, and Spark writes special characters
+    of the value as three.  A shortened name stays unique through the hash.
     """
     v = F.col(value) if isinstance(value, str) else value
+    special = F.regexp_replace(v, r"[^\x00-\x1F\x7F\"#%'*/:=?\\{}\[\]^]", "")
+    size = F.octet_length(v) + 2 * F.length(special) + len(folder) + 1
     short = F.concat(F.substring(v, 1, 40), F.lit("~"), F.substring(F.sha2(v, 256), 1, 16))
-    return F.when(F.char_length(v) <= max_chars, v).otherwise(short)
+    return F.when(size <= FOLDER_BYTES, v).otherwise(short)
 
 
 def export_by_product(cleaned: DataFrame, path: str) -> None:
@@ -137,9 +143,9 @@ def export_by_product(cleaned: DataFrame, path: str) -> None:
     and case, reads back unchanged from the files.
     """
     parts = {
-        "_part_search_date": F.col("search_date"),
-        "_part_product_category": folder_value("product_category"),
-        "_part_product_name": folder_value("product_name"),
+        "date": F.col("search_date"),
+        "category": folder_value("product_category", "category"),
+        "product": folder_value("product_name", "product"),
     }
     out = cleaned.select("*", *[c.alias(name) for name, c in parts.items()])
     # Rebalancing by folder gives about one file per folder and spreads the

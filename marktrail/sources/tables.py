@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -89,3 +90,13 @@ class Tables:
 
     def alert_rules(self) -> DataFrame:
         return self.read("alert_rules")
+
+
+def read_if_present(spark: SparkSession, path: str, schema, source_format: str = "parquet") -> DataFrame:
+    """The table at ``path``, or an empty one of ``schema`` if there is none yet."""
+    try:
+        return spark.read.schema(schema).format(source_format).load(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,13 +20,14 @@ def alert_batch_evaluator(rules: DataFrame, seen: HistoryTable, alerts_path: str
     Days are evaluated over the statistics seen so far, exactly as a daily
     run on that day would; the alerts of each evaluated day replace any
     earlier ones, so a replayed batch neither repeats nor loses an alert.
+    Length limits of the table don't apply to rows that were already stored.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         days = sorted(r[0] for r in batch.select("search_date").distinct().collect())
         if not days:
             return
-        append_new_dates(batch, seen)
+        append_new_dates(batch, replace(seen, limits={}))
         scores = alert_ops.score_rules(seen.read(), rules, min(days), max(days))
         raised = alert_ops.fires(scores.where(F.col("search_date").isin(days)))
         store_alerts(raised, alerts_path, days)

@@ -37,8 +37,10 @@ def snapshot_batch_loader(
     """``foreachBatch`` handler: clean a batch and append its new search dates."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # A date counts as loaded even if cleaning leaves none of its rows.
+        days = [row[0] for row in batch.select("search_date").distinct().collect()]
         cleaned = cleaning.clean_snapshots(first_landing(batch), shipping_threshold)
-        append_new_dates(cleaned, products, load_date)
+        append_new_dates(cleaned, products, load_date, days)
 
     return handle
 
@@ -51,6 +53,7 @@ def ingest_snapshots(
     load_date=None,
     max_files_per_trigger: int | None = None,
     source_format: str = "parquet",
+    shipping_threshold: float = cleaning.DEFAULT_SHIPPING_THRESHOLD,
 ):
     """Clean and load every snapshot file landed since the last run."""
     return drain(
@@ -58,7 +61,7 @@ def ingest_snapshots(
         source_dir,
         schemas.LISTING_SNAPSHOTS,
         checkpoint_dir,
-        snapshot_batch_loader(products, load_date),
+        snapshot_batch_loader(products, load_date, shipping_threshold),
         source_format=source_format,
         max_files_per_trigger=max_files_per_trigger,
     )

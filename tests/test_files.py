@@ -72,7 +72,7 @@ def test_alerts_store_quiet_days_and_replace_on_rerun(spark):
 
 
 def test_export_round_trips_awkward_names(spark):
-    names = ["Cámara, 4K/HD", "UPPER lower", "x" * 300]
+    names = ["Cámara, 4K/HD", "UPPER lower", "x" * 300, "y" * 100, "/" * 100]
     df = spark.createDataFrame(
         [(f"i{i}", None, float(i), "s", DAY, "t", "cat/é", n) for i, n in enumerate(names)],
         schemas.CLEANED_LISTING,
@@ -81,7 +81,8 @@ def test_export_round_trips_awkward_names(spark):
     files.export_by_product(df, out)
     assert sorted(files.read_export(spark, out).collect()) == sorted(df.collect())
     folders = glob.glob(f"{out}/*/*/*")
-    assert len(folders) == 3 and all(len(os.path.basename(f).encode()) < 255 for f in folders)
+    assert len(folders) == 5 and all(len(os.path.basename(f).encode()) <= 255 for f in folders)
+    assert f"product={'y' * 100}" in map(os.path.basename, folders)
 
 
 def test_landed_pages_round_trip_as_json_lines(spark):
@@ -92,3 +93,11 @@ def test_landed_pages_round_trip_as_json_lines(spark):
     files.write_jsonl(df, out)
     back = files.read_jsonl(spark, out, schemas.SEARCH_PAGES)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_small_numbers_are_printed_in_full(spark):
+    from marktrail.functions.columns import plain
+
+    values = {1e-13: "0.0000000000001", 100.0: "100", 0.05: "0.05", 2.5: "2.5", 0.0: "0"}
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    assert {row["v"]: row["t"] for row in table.select("v", plain("v").alias("t")).collect()} == values
