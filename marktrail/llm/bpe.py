@@ -11,25 +11,35 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import pyarrow as pa
 import regex
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Contractions, then words, numbers and other marks with one leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The letters, numbers and white space of Latin-1, as ranges.
+_LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ÿ", "0-9²³¹¼-¾", "\t-\r \x85\xa0"
+#: The same split for Latin-1 texts, which most are, in the faster standard module.
+LATIN_PATTERN = (
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LETTERS}]+| ?[{_NUMBERS}]+"
+    rf"| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+"
+)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Byte b is written as the character FIRST_CHARACTER + b.
 FIRST_CHARACTER = 0x4E00
 #: Pre-tokens whose ids a worker remembers, and the longest that it does.
-REMEMBERED = 500_000
-REMEMBERED_BYTES = 64
+REMEMBERED = 300_000
+REMEMBERED_LETTERS = 32
+TEXTS_AT_ONCE = 200
 
 _CHARACTERS = {byte: FIRST_CHARACTER + byte for byte in range(256)}
 
@@ -93,10 +103,21 @@ class ByteBpe:
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         self.tokens = tokens
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
-        self.split = regex.compile(pattern).findall
+        self.split_any = regex.compile(pattern).findall
+        self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else None
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
         self.known: dict[str, list[int]] = {}
 
+    def split(self, text: str) -> list[str]:
+        """Pre-tokens of the text."""
+        if self.split_latin:
+            try:
+                text.encode("latin-1")
+                return self.split_latin(text)
+            except UnicodeEncodeError:
+                pass
+        return self.split_any(text)
+
     def _encode_new(self, words: list[str]) -> dict[str, list[int]]:
         """Ids of pre-tokens; one that is a token as a whole is that token."""
         data = [word.encode("utf-8", "replace") for word in words]
@@ -105,19 +126,25 @@ class ByteBpe:
             word: [self.ranks[x]] if x in self.ranks else ids for word, x, ids in zip(words, data, merged)
         }
 
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each whole text; new pre-tokens of all texts are merged together."""
+        split = [self.split(text) for text in texts]
+        parts = [list(map(self.known.get, words)) for words in split]
+        new = {word for words, ids in zip(split, parts) if None in ids for word, known in zip(words, ids) if known is None}
+        if new:
+            found = self._encode_new(list(new))
+            parts = [
+                [found[word] if known is None else known for word, known in zip(words, ids)] if None in ids else ids
+                for words, ids in zip(split, parts)
+            ]
+            if len(self.known) > REMEMBERED:
+                self.known.clear()
+            self.known.update((word, ids) for word, ids in found.items() if len(word) <= REMEMBERED_LETTERS)
+        return [list(chain.from_iterable(ids)) for ids in parts]
+
     def encode(self, text: str) -> list[int]:
         """Token ids of the whole text."""
-        words = self.split(text)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known = self.known
-        missing = list({word for word in words if word not in known})
-        if missing:
-            found = self._encode_new(missing)
-            known.update((word, ids) for word, ids in found.items() if len(word) <= REMEMBERED_BYTES)
-            if any(len(word) > REMEMBERED_BYTES for word in missing):
-                known = {**found, **{word: known[word] for word in words if word in known}}
-        return [token for word in words for token in known[word]]
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -129,16 +156,13 @@ def _loaded(content: bytes, pattern: str) -> ByteBpe:
     return ByteBpe(parse_ranks(content), pattern)
 
 
-def vocabulary_size(rank_file: str | None = None) -> int:
-    """Number of tokens; the first id that stands for none."""
-    with open(rank_file or default_rank_file(), "rb") as source:
-        return len(parse_ranks(source.read()))
-
-
-def _shared(docs: DataFrame, rank_file: str | None):
-    """The rank file's content, sent to every executor once."""
+def shared_encoder(
+    spark: SparkSession, rank_file: str | None = None, pattern: str = SPLIT_PATTERN
+) -> Callable[[], ByteBpe]:
+    """A function for tasks that returns the encoder; the rank file goes to every executor once."""
     with open(rank_file or default_rank_file(), "rb") as source:
-        return docs.sparkSession.sparkContext.broadcast(source.read())
+        ranks = spark.sparkContext.broadcast(source.read())
+    return lambda: _loaded(ranks.value, pattern)
 
 
 def encode_texts(
@@ -153,14 +177,14 @@ def encode_texts(
     No special tokens are added or recognised.  A null or empty text has no
     ids.  Other columns are ignored.
     """
-    ranks = _shared(docs, rank_file)
+    encoder = shared_encoder(docs.sparkSession, rank_file, pattern)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(ranks.value, pattern)
+        bpe = encoder()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                ids = [bpe.encode(text or "") for text in part.column(1).to_pylist()]
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                ids = bpe.encode_all([text or "" for text in part.column(1).to_pylist()])
                 yield pa.record_batch([part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -172,13 +196,13 @@ def decode_ids(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
 
     Null ids are taken as none.
     """
-    ranks = _shared(encoded, rank_file)
+    encoder = shared_encoder(encoded.sparkSession, rank_file)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = _loaded(ranks.value, SPLIT_PATTERN)
+        bpe = encoder()
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 data = [bpe.decode(ids or []) for ids in part.column(1).to_pylist()]
                 yield pa.record_batch([*part.columns, pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
 

@@ -72,8 +72,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document, write the ids as packed matrices and read them back."""
     folder = fresh_dir(spark, "packed")
-    encoded = bpe.encode_texts(_table(spark, tables_dir, "documents"))
-    packing.pack_tokens(encoded, bpe.vocabulary_size()).write.parquet(folder)
+    packing.pack_texts(_table(spark, tables_dir, "documents")).write.parquet(folder)
     return spark.read.schema(packing.PACKED).parquet(folder)
 
 

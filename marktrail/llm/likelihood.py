@@ -192,7 +192,7 @@ def fit(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS, rate: flo
 
         learnt = texts.mapInArrow(learn, "seen long, weights binary").rdd.map(weighted)
         seen, total = learnt.treeAggregate(
-            (0, 0.0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1])
+            (0, 0.0), lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda a, b: (a[0] + b[0], a[1] + b[1]), depth=4
         )
         if not seen:
             break

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marktrail.llm import bpe
+
 ROW_TOKENS = 2048
 MATRIX_ROWS = 64
 #: Tokens packed together.
@@ -83,15 +85,6 @@ def best_fit(lengths: list[int], most: int) -> list[list[int]]:
     return rows
 
 
-def _pieces(ids: pa.Array, docs: list[int | None], most: int) -> Iterator[tuple[int | None, int, np.ndarray]]:
-    """(document, place of the first token in it, tokens) for every piece."""
-    for doc, tokens in zip(docs, ids):
-        if tokens.is_valid:
-            values = tokens.values.to_numpy(zero_copy_only=False)
-            for start in range(0, len(values), most):
-                yield doc, start, values[start : start + most]
-
-
 def _matrices(pieces: list, most: int, rows: int, pad: int, kind: np.dtype) -> Iterator[dict]:
     filled = best_fit([len(piece[2]) for piece in pieces], most)
     for first in range(0, len(filled), rows):
@@ -125,6 +118,33 @@ def _matrices(pieces: list, most: int, rows: int, pad: int, kind: np.dtype) -> I
         }
 
 
+def _pack(
+    documents: Iterator[tuple[int | None, np.ndarray]], vocabulary: int, row_tokens: int, matrix_rows: int
+) -> Iterator[pa.RecordBatch]:
+    """Matrices of (document, tokens) pairs, packed in portions."""
+    kind = np.dtype("<u2" if max(vocabulary, row_tokens) < 1 << 16 else "<u4")
+    schema = pa.schema(
+        [("rows", pa.int32()), ("row_tokens", pa.int32()), ("id_bytes", pa.int32()), ("ids", pa.binary())]
+        + [("positions", pa.binary()), ("cu_seqlens", pa.list_(pa.int32()))]
+        + [("doc_ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64()))]
+    )
+    held, size = [], 0
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for matrix in _matrices(held, row_tokens, matrix_rows, vocabulary, kind):
+            yield pa.RecordBatch.from_pylist([matrix], schema)
+
+    for doc, tokens in documents:
+        tokens = tokens.astype(kind)
+        for start in range(0, len(tokens), row_tokens):
+            held.append((doc, start, tokens[start : start + row_tokens]))
+        size += len(tokens)
+        if size >= PORTION_TOKENS:
+            yield from flush()
+            held, size = [], 0
+    yield from flush()
+
+
 def pack_tokens(
     encoded: DataFrame,
     vocabulary: int,
@@ -144,30 +164,47 @@ def pack_tokens(
     is ``vocabulary``.  Documents without tokens take no place.  A document
     without an id is told from padding by its ``doc_starts``.
     """
-    kind = np.dtype("<u2" if max(vocabulary, row_tokens) < 1 << 16 else "<u4")
-    schema = pa.schema(
-        [("rows", pa.int32()), ("row_tokens", pa.int32()), ("id_bytes", pa.int32()), ("ids", pa.binary())]
-        + [("positions", pa.binary()), ("cu_seqlens", pa.list_(pa.int32()))]
-        + [("doc_ids", pa.list_(pa.int64())), ("doc_starts", pa.list_(pa.int64()))]
-    )
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
+        for batch in batches:
+            for doc, tokens in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if tokens.is_valid:
+                    yield doc, tokens.values.to_numpy(zero_copy_only=False)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        yield from _pack(documents(batches), vocabulary, row_tokens, matrix_rows)
+
+    chosen = encoded.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).cast("array<int>").alias("ids"))
+    return chosen.mapInArrow(pack, PACKED)
 
-        def flush() -> Iterator[pa.RecordBatch]:
-            for matrix in _matrices(held, row_tokens, matrix_rows, vocabulary, kind):
-                yield pa.RecordBatch.from_pylist([matrix], schema)
 
+def pack_texts(
+    docs: DataFrame,
+    rank_file: str | None = None,
+    row_tokens: int = ROW_TOKENS,
+    matrix_rows: int = MATRIX_ROWS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """Encode whole texts and pack their ids as ``pack_tokens`` does, in one pass.
+
+    Null and empty texts have no tokens.
+    """
+    encoder = bpe.shared_encoder(docs.sparkSession, rank_file)
+
+    def documents(own: bpe.ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, np.ndarray]]:
         for batch in batches:
-            for piece in _pieces(batch.column(1), batch.column(0).to_pylist(), row_tokens):
-                held.append((*piece[:2], piece[2].astype(kind)))
-                size += len(piece[2])
-                if size >= PORTION_TOKENS:
-                    yield from flush()
-                    held, size = [], 0
-        yield from flush()
+            for at in range(0, len(batch), bpe.TEXTS_AT_ONCE):
+                part = batch.slice(at, bpe.TEXTS_AT_ONCE)
+                encoded = own.encode_all([text or "" for text in part.column(1).to_pylist()])
+                for doc, ids in zip(part.column(0).to_pylist(), encoded):
+                    yield doc, np.array(ids, np.int32)
 
-    chosen = encoded.select(F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).cast("array<int>").alias("ids"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = encoder()
+        yield from _pack(documents(own, batches), len(own.tokens), row_tokens, matrix_rows)
+
+    chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return chosen.mapInArrow(pack, PACKED)
 
 

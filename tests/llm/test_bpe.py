@@ -60,5 +60,13 @@ def test_a_small_vocabulary_merges_by_rank():
     assert encoder.decode([258, 120]) == b"abcx"
 
 
+def test_latin_texts_are_split_like_any_other():
+    encoder = bpe.ByteBpe([bytes([byte]) for byte in range(256)])
+    draw = random.Random(9)
+    for _ in range(2000):
+        text = "".join(draw.choice([chr(draw.randrange(256)), draw.choice(" 'sdll\n")]) for _ in range(40))
+        assert encoder.split(text) == encoder.split_any(text)
+
+
 def test_the_rank_file_is_found_by_the_environment():
     assert os.path.exists(bpe.default_rank_file())

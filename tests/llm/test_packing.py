@@ -2,7 +2,9 @@ import random
 
 import numpy as np
 
-from marktrail.llm.packing import best_fit, pack_tokens, unpack
+from marktrail.llm import bpe
+from marktrail.llm.packing import best_fit, pack_texts, pack_tokens, unpack
+from tests.llm.builders import documents, prose
 
 
 def plain_best_fit(lengths, most):
@@ -55,3 +57,13 @@ def test_large_vocabularies_and_empty_tables(spark):
     (row,) = pack_tokens(table, 100_000).collect()
     assert list(unpack(row.asDict())) == [(1, 0, [70_000, 5])]
     assert pack_tokens(table.limit(0), 10).collect() == []
+
+
+def test_texts_are_encoded_and_packed(spark):
+    docs = documents(spark, [(1, prose(1, 500)), (2, None), (3, ""), (4, "short")])
+    back = {}
+    for row in pack_texts(docs, row_tokens=100).collect():
+        for doc, start, ids in unpack(row.asDict()):
+            back.setdefault(doc, {})[start] = ids
+    wanted = {row["doc_id"]: row["ids"] for row in bpe.encode_texts(docs).collect() if row["ids"]}
+    assert {doc: sum((parts[k] for k in sorted(parts)), []) for doc, parts in back.items()} == wanted
