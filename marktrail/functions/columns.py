@@ -17,9 +17,8 @@ def keyword_pattern(keywords: Column | str) -> Column:
     """The keywords of one search as a single pattern, or null when there are none.
 
     Keywords are joined into an alternation of non-capturing groups, so the
-    pattern is the same for every listing of a snapshot and the generated
-    code compiles it once per search instead of once per listing and
-    keyword.  Null keywords are skipped; an empty keyword matches everything.
+    pattern is the same for every listing of a snapshot and is compiled once
+    per search instead of once per listing and keyword.  Null keywords are skipped; an empty keyword matches everything.
     """
     kws = F.filter(col_or_name(keywords), lambda k: k.isNotNull())
     return F.when(
