@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from marktrail import cli
+from marktrail.plans.loading import HistoryTable
 from marktrail.session import fresh_dir
 from marktrail.sources.tables import Tables
 
@@ -28,7 +29,7 @@ def test_daily_command_loads_the_day(spark, sf001):
         "--warehouse", warehouse, "--outputs", fresh_dir(spark, "t-cli-out"),
         "--day", day.isoformat(), "--load-date", "2025-05-26",
     ])
-    stored = spark.read.parquet(f"{warehouse}/products_filtered")
+    stored = HistoryTable.products_filtered(spark, f"{warehouse}/products_filtered").read()
     assert stored.where(F.col("search_date") == day).count() > 0
     assert {r[0] for r in stored.select("load_date").distinct().collect()} == {dt.date(2025, 5, 26)}
 
@@ -42,8 +43,8 @@ def test_ingest_snapshots_command_resumes(spark, sf001):
             "--checkpoint", state, "--load-date", "2025-05-26"]
     snaps.where(F.col("search_date") <= days[3]).write.mode("append").parquet(landing)
     cli.main(args)
-    first = spark.read.parquet(f"{warehouse}/products_filtered").select("search_date").distinct().count()
+    first = HistoryTable.products_filtered(spark, f"{warehouse}/products_filtered").read().select("search_date").distinct().count()
     snaps.where(F.col("search_date") > days[3]).write.mode("append").parquet(landing)
     cli.main(args)
-    after = spark.read.parquet(f"{warehouse}/products_filtered").select("search_date").distinct().count()
+    after = HistoryTable.products_filtered(spark, f"{warehouse}/products_filtered").read().select("search_date").distinct().count()
     assert first == 4 and after == len(days)
