@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Rows below which a per-group table (one row per search and day, say) is
@@ -18,3 +21,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     count is the size check that makes the broadcast safe.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+@contextmanager
+def hot_keys_split(spark: SparkSession) -> Iterator[None]:
+    """Let adaptive execution split a join's hot keys even if a grouping by the same keys follows.
+
+    By default it doesn't, since the grouping then needs a shuffle of its own.
+    The setting holds for jobs that run inside the block.
+    """
+    setting = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -1,28 +1,29 @@
-"""Exact medians that do not put a whole group into one task.
+"""Exact medians and other ranks that do not put a whole group into one task.
 
 Spark's ``median`` aggregate merges, per group, a map of every distinct value
 into a single task.  When one product holds a large share of all listings,
-that map is the whole group.  ``exact_median`` instead
+that map is the whole group.  ``exact_ranks`` instead
 
-1. finds, per group, a narrow band of values around the middle rank with
+1. finds, per group, a narrow band of values around the wanted rank with
    ``percentile_approx`` (a mergeable sketch, combined map-side), and
 2. counts the values below the band and gathers only the values strictly
    inside it, again combined map-side,
 
-then picks the middle ranks exactly from those counts.  The band holds about
+then picks the ranks exactly from those counts.  The band holds about
 ``6 n / accuracy`` values.  Values equal to either band edge are counted,
-not gathered, so heavy ties cost nothing.  A group whose middle ranks fall
-outside its band (the sketch's error bound makes this not expected) is
-recomputed with the plain aggregate, for that group only.
+not gathered, so heavy ties cost nothing.  A group whose ranks fall outside
+its band (the sketch's error bound makes this not expected) is done again with
+a wider one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marktrail.functions.joins import broadcast_if_small, hot_keys_split
 from marktrail.session import ensure_checkpoint_dir
 
 DEFAULT_ACCURACY = 10000
@@ -40,76 +41,92 @@ def _value_at(rank: Column) -> Column:
     )
 
 
-def exact_median(
+def band_counts(df: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group of ``bounds``: its columns, the values inside the band, and counts around them."""
+    lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("_v")
+    return (
+        df.select(*keys, F.col(value).alias("_v"))
+        .join(bounds, list(keys))
+        .groupBy(*keys)
+        .agg(
+            *[F.any_value(c).alias(c) for c in bounds.columns if c not in keys],
+            F.count_if(x < lo).alias("_lt"),
+            F.count_if(x == lo).alias("_eq_lo"),
+            F.count_if((x == hi) & (hi != lo)).alias("_eq_hi"),
+            F.array_sort(F.collect_list(F.when((x > lo) & (x < hi), x))).alias("_mid"),
+        )
+    )
+
+
+def exact_ranks(
     df: DataFrame,
     keys: Sequence[str],
     value: str,
+    fraction: float,
+    ranks: Callable[[Column], tuple[Column, Column]],
+    name: str,
     extra_aggs: Sequence[Column] = (),
-    median_name: str = "median",
     accuracy: int = DEFAULT_ACCURACY,
+    margin: float | None = None,
 ) -> DataFrame:
-    """Per group of ``keys``: ``extra_aggs`` and the exact median of ``value``.
-
-    The median ignores nulls and is the mean of the two middle values for an
-    even count; it is null for a group without values.  ``extra_aggs`` are
-    ordinary aggregate columns (count, mean, min, ...) computed in the first
-    pass.  ``df`` is scanned twice, so it should be a table scan or a
-    checkpointed frame rather than an expensive derivation.  The per-group
-    result (one row per group) is checkpointed to the shared checkpoint
-    folder, so the rare fallback reads it instead of recomputing both passes.
+    """Per group of ``keys``: ``extra_aggs`` and the mean of the values at two ranks.
+
+    ``ranks`` turns a group's count of non-null values into two 1-based ranks,
+    which lie at about ``fraction`` of the group; they may be the same.  The
+    result is null for a group without values.  ``extra_aggs`` are ordinary
+    aggregate columns (count, mean, min, ...) computed in the first pass.
+    ``df`` is scanned twice, so it should be a table scan or a checkpointed
+    frame rather than an expensive derivation.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     keys = list(keys)
-    margin = 3.0 / accuracy
+    margin = 3.0 / accuracy if margin is None else margin
     v = F.col(value)
-    first = df.groupBy(*keys).agg(
-        *extra_aggs,
-        F.count(v).alias("_n"),
-        F.percentile_approx(
-            v, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy
-        ).alias("_band"),
-    )
-    carried = [c for c in first.columns if c not in keys and c != "_band"]
+    if margin < 1:
+        around = [max(0.0, fraction - margin), min(1.0, fraction + margin)]
+        band = F.percentile_approx(v, around, accuracy)
+    else:
+        band = F.array(F.min(v), F.max(v))
+    first = df.groupBy(*keys).agg(*extra_aggs, F.count(v).alias("_n"), band.alias("_band"))
+    extra = [c for c in first.columns if c not in (*keys, "_n", "_band")]
     bounds = first.select(
-        *keys, *carried, F.col("_band")[0].alias("_lo"), F.col("_band")[1].alias("_hi")
-    )
-    lo, hi, x = F.col("_lo"), F.col("_hi"), F.col("_v")
-    second = (
-        df.select(*keys, v.alias("_v"))
-        .join(bounds, keys)
-        .groupBy(*keys)
-        .agg(
-            *[F.any_value(c).alias(c) for c in carried + ["_lo", "_hi"]],
-            F.count_if(x < lo).alias("_lt"),
-            F.count_if(x == lo).alias("_eq_lo"),
-            F.count_if((x == hi) & (hi != lo)).alias("_eq_hi"),
-            F.array_sort(F.collect_list(F.when((x > lo) & (x < hi), x))).alias("_mid"),
+        *keys, *extra, "_n", F.col("_band")[0].alias("_lo"), F.col("_band")[1].alias("_hi")
+    ).checkpoint()
+    low, high = ranks(F.col("_n"))
+    with hot_keys_split(spark):
+        picked = (
+            band_counts(df, broadcast_if_small(bounds), keys, value)
+            .select(*keys, *extra, "_n", ((_value_at(low) + _value_at(high)) / 2).alias(name))
+            .checkpoint()
         )
+    found = picked.select(*keys, *extra, name)
+    outside = (F.col("_n") > 0) & F.col(name).isNull()
+    missed = picked.where(outside).select(*keys)
+    if missed.isEmpty():
+        return found
+    again = exact_ranks(
+        df.join(missed, keys, "left_semi"), keys, value, fraction, ranks, name, extra_aggs, accuracy, margin * 10
     )
-    n = F.col("_n")
-    k_low = F.floor((n + 1) / 2)
-    k_high = F.floor(n / 2) + 1
-    picked = (
-        second.withColumn("_a", _value_at(k_low))
-        .withColumn("_b", _value_at(k_high))
-        .select(
-            *keys,
-            *carried,
-            F.when(n == 0, F.lit(None).cast("double"))
-            .when(k_low == k_high, F.col("_a"))
-            .otherwise((F.col("_a") + F.col("_b")) / 2)
-            .alias("_median"),
-        )
-        .checkpoint(eager=True)
-    )
-    missed = picked.where((F.col("_n") > 0) & F.col("_median").isNull()).select(*keys)
-    repaired = (
-        df.join(missed, keys, "left_semi").groupBy(*keys).agg(F.median(v).alias("_repaired"))
-    )
-    extra_names = [c for c in carried if not c.startswith("_")]
-    return picked.join(repaired, keys, "left").select(
-        *keys,
-        *extra_names,
-        F.coalesce("_median", "_repaired").cast("double").alias(median_name),
+    return picked.where(~outside).select(*found.columns).unionByName(again)
+
+
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    extra_aggs: Sequence[Column] = (),
+    median_name: str = "median",
+    accuracy: int = DEFAULT_ACCURACY,
+) -> DataFrame:
+    """``exact_ranks`` at the middle: the mean of the two middle values for an even count."""
+    return exact_ranks(
+        df,
+        keys,
+        value,
+        0.5,
+        lambda n: (F.floor((n + 1) / 2), F.floor(n / 2) + 1),
+        median_name,
+        extra_aggs,
+        accuracy,
     )

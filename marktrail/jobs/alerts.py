@@ -60,3 +60,9 @@ def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One readable message per day with alerts over the whole history."""
     t = Tables(spark, tables_dir)
     return alerts.alert_digest(alerts.alert_history(t.price_analysis(), t.alert_rules()))
+
+
+def suggest_alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule: the threshold at which only unusual movements of the history raise an alert."""
+    t = Tables(spark, tables_dir)
+    return alerts.suggest_thresholds(t.price_analysis(), t.alert_rules())

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from marktrail import schemas
 from marktrail.functions import columns as C
+from marktrail.functions.median import exact_ranks
 from marktrail.operators.stats import PRODUCT, PRODUCT_DAY, trailing_averages
+from marktrail.session import ensure_checkpoint_dir
 
 WILDCARD = "all"
 RULE_FIELDS = ["rule_id", "type", "period", "threshold"]
@@ -255,6 +257,69 @@ def rule_scope_coverage(
     )
 
 
+def suggest_thresholds(stats: DataFrame, rules: DataFrame, one_in: int = 20) -> DataFrame:
+    """Per rule: the smallest threshold above which at most one in ``one_in`` of its cases lies.
+
+    A rule's cases are the product-days that it covers and whose variation is
+    known.  Rules need a known type and a period of at least 1; a rule without
+    a threshold has raised no alerts, and one without cases gets no suggestion.
+    """
+    ensure_checkpoint_dir(stats.sparkSession)
+    faults = F.array_remove(F.array_remove("violations", "null_threshold"), "null_scope")
+    # Rules may repeat each other in every column, so each row gets a number of its own.
+    usable = (
+        rule_violations(rules)
+        .where(F.size(faults) == 0)
+        .select(*rules.columns, F.monotonically_increasing_id().alias("row"))
+        .checkpoint()
+    )
+    replayed = usable.withColumn("rule_id", F.col("row")).withColumn("threshold", F.coalesce("threshold", F.lit(float("inf"))))
+    cases = (
+        score_rules(stats, replayed)
+        .where(F.col("variation").isNotNull())
+        .select(F.col("rule_id").alias("row"), "variation", "alert_threshold")
+        .checkpoint()
+    )
+
+    def last_usual(n):
+        rank = n - F.floor(n / one_in)
+        return rank, rank
+
+    found = exact_ranks(
+        cases,
+        ["row"],
+        "variation",
+        1 - 1 / one_in,
+        last_usual,
+        "usual",
+        [
+            F.count("variation").alias("cases"),
+            F.count_if(F.col("variation") > F.col("alert_threshold")).alias("alerts"),
+        ],
+    )
+    return usable.join(found, "row", "left").select(
+        "rule_id",
+        F.coalesce("cases", F.lit(0)).alias("cases"),
+        F.coalesce("alerts", F.lit(0)).alias("alerts"),
+        F.when(F.col("usual") < 0, F.lit(0.0)).otherwise(F.col("usual")).alias("suggested_threshold"),
+    )
+
+
+def compare_alerts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Alerts of two evaluations side by side: raised, withdrawn or kept, with both variations."""
+    keys = ["search_date", "rule_id", *PRODUCT]
+    old = before.select(*keys, F.col("variation").alias("variation_before"))
+    new = after.select(*keys, F.col("variation").alias("variation_after"))
+    status = (
+        F.when(F.col("variation_before").isNull(), "raised")
+        .when(F.col("variation_after").isNull(), "withdrawn")
+        .otherwise("kept")
+    )
+    return old.join(new, keys, "full_outer").select(
+        *keys, status.alias("status"), "variation_before", "variation_after"
+    )
+
+
 def alert_digest(alerts: DataFrame) -> DataFrame:
     """One message per day with alerts: a subject and one body line per alert.
 

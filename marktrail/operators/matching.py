@@ -8,7 +8,8 @@ Joining on every word would pair a search with every title sharing its most
 common word (a brand, say).  Instead each search is joined only on its
 rarest word, counted over the catalogue, and the candidates are then checked
 for the remaining words.  The candidates are as few as the rarest word
-allows, and a common word never fans out.
+allows, and a common word never fans out.  Title words that no search holds
+are dropped before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marktrail.functions.columns import title_tokens
+from marktrail.functions.joins import broadcast_if_small
 from marktrail.session import ensure_checkpoint_dir
 
 
@@ -38,11 +40,14 @@ def match_titles(watchlist: DataFrame, catalogue: DataFrame) -> DataFrame:
     items = catalogue.select(
         "id", "title", F.array_distinct(title_tokens("title")).alias("words")
     ).checkpoint(eager=True)
-    postings = items.select("id", "title", "words", F.explode("words").alias("word"))
-    frequency = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     searches = watchlist.select(
         "search_id", F.array_distinct(title_tokens("search_terms")).alias("terms")
     ).where(F.size("terms") > 0)
+    searched = searches.select(F.explode("terms").alias("word")).distinct().checkpoint()
+    postings = items.select("id", "title", "words", F.explode("words").alias("word")).join(
+        broadcast_if_small(searched), "word", "left_semi"
+    )
+    frequency = postings.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     rarest = (
         searches.select("search_id", "terms", F.explode("terms").alias("word"))
         .join(frequency, "word", "left")
@@ -51,7 +56,7 @@ def match_titles(watchlist: DataFrame, catalogue: DataFrame) -> DataFrame:
              F.min(F.coalesce("df", F.lit(0))).alias("df"))
         .where(F.col("df") > 0)
     )
-    candidates = rarest.join(postings, "word")
+    candidates = postings.join(broadcast_if_small(rarest.checkpoint()), "word")
     return candidates.where(F.size(F.array_except("terms", "words")) == 0).select(
         "search_id", "id", "title"
     ).distinct()

@@ -104,6 +104,12 @@ SNAPSHOT_ENTRY = T.StructType(
     [f for f in LISTING_SNAPSHOTS.fields if f.name != "landed_at"]
 )
 
+# An entry of a daily archive file, which has a place in its array instead of an id.
+ARCHIVED_ENTRY = T.StructType(
+    [T.StructField("search_date", T.DateType()), T.StructField("position", T.IntegerType())]
+    + [f for f in SNAPSHOT_ENTRY.fields if f.name not in ("search_date", "search_id")]
+)
+
 CLEANED_LISTING = T.StructType(
     [
         T.StructField("id", T.StringType()),

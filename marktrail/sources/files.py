@@ -105,18 +105,40 @@ def read_dated_snapshot_arrays(spark: SparkSession, path: str) -> DataFrame:
 
     Such files are named ``YYYY-MM-DD-<anything>.json``; the search date
     comes from the file name and ``search_id`` is the entry's position in
-    the array.
+    the array.  A file that isn't such an array is an error, not an empty day.
     """
     entry = T.StructType([f for f in schemas.SNAPSHOT_ENTRY.fields if f.name not in ("search_date", "search_id")])
+    return _dated_entries(spark, path, entry, F.posexplode).select(
+        "search_date", F.col("_pos").cast("long").alias("search_id"), "_e.*"
+    )
+
+
+def _dated_entries(spark: SparkSession, path: str, entry: T.StructType, explode) -> DataFrame:
     text = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("_file"))
+    entries = F.from_json("value", T.ArrayType(entry), {"mode": "FAILFAST"})
     return text.select(
         F.to_date(F.substring("_file", 1, 10), "yyyy-MM-dd").alias("search_date"),
-        F.posexplode(F.from_json("value", T.ArrayType(entry))).alias("_pos", "_e"),
-    ).select(
-        "search_date", F.col("_pos").cast("long").alias("search_id"), "_e.*"
+        explode(entries).alias("_pos", "_e"),
     )
 
 
+def import_archive(spark: SparkSession, archive: str, path: str) -> None:
+    """Store dated snapshot arrays as one table by date, replacing only the dates imported.
+
+    A day whose array is empty is stored as one row without a position, so that
+    it too replaces what an earlier import stored.
+    """
+    entry = T.StructType([f for f in schemas.ARCHIVED_ENTRY.fields if f.name not in ("search_date", "position")])
+    entries = _dated_entries(spark, archive, entry, F.posexplode_outer)
+    write_snapshot(entries.select("search_date", F.col("_pos").alias("position"), "_e.*"), path)
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The table written by ``import_archive``, one row per search entry."""
+    df = spark.read.schema(schemas.ARCHIVED_ENTRY).parquet(path)
+    return df.where("position IS NOT NULL").select(*schemas.ARCHIVED_ENTRY.names)
+
+
 #: Most bytes that file systems allow in a folder name.
 FOLDER_BYTES = 255
 
