@@ -4,6 +4,7 @@ Commands:
 
 * ``daily``: assemble, clean, load, summarise and alert one search date;
 * ``backfill``: replay archived snapshots into the histories;
+* ``repair``: load one stored day again and restate its statistics and alerts;
 * ``job``: run one table job by name and write its result as Parquet;
 * ``ingest-snapshots`` / ``ingest-pages``: load whatever landed since the
   last run (Structured Streaming with an available-now trigger).
@@ -18,12 +19,14 @@ import argparse
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marktrail import schemas
 from marktrail.jobs import alerts, cleaning, pages, stats
-from marktrail.operators.cleaning import DEFAULT_SHIPPING_THRESHOLD
+from marktrail.operators.cleaning import DEFAULT_SHIPPING_THRESHOLD, clean_snapshots
 from marktrail.plans import daily
-from marktrail.plans.loading import HistoryTable
+from marktrail.plans.loading import HistoryTable, replace_dates
+from marktrail.plans.restating import restate_statistics
 from marktrail.session import build_session
 from marktrail.sources import files
 from marktrail.sources.tables import read_parquet
@@ -40,6 +43,12 @@ def _config_or_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return read_parquet(spark, path, schemas.TABLE_SCHEMAS[kind])
 
 
+def _snapshots(spark: SparkSession, path: str, daily_files: bool) -> DataFrame:
+    if daily_files:
+        return files.read_dated_snapshot_arrays(spark, path)
+    return read_parquet(spark, path, schemas.LISTING_SNAPSHOTS)
+
+
 def _histories(spark: SparkSession, warehouse: str) -> tuple[HistoryTable, HistoryTable]:
     return (
         HistoryTable.products_filtered(spark, f"{warehouse}/products_filtered"),
@@ -78,12 +87,18 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--shipping-threshold", type=float, default=DEFAULT_SHIPPING_THRESHOLD)
 
     b = sub.add_parser("backfill", help="replay archived snapshots")
-    b.add_argument("--snapshots", required=True, help="archived snapshots (Parquet)")
-    b.add_argument("--rules", required=True)
-    b.add_argument("--warehouse", required=True)
-    b.add_argument("--outputs", required=True)
-    b.add_argument("--load-date")
-    b.add_argument("--shipping-threshold", type=float, default=DEFAULT_SHIPPING_THRESHOLD)
+    r = sub.add_parser("repair", help="load one stored day again and restate its statistics and alerts")
+    r.add_argument("--day", required=True, help="search date, YYYY-MM-DD")
+    for replay in (b, r):
+        replay.add_argument("--snapshots", required=True, help="archived snapshots (Parquet)")
+        replay.add_argument(
+            "--daily-files", action="store_true", help="the snapshots are JSON arrays in files named YYYY-MM-DD-*.json"
+        )
+        replay.add_argument("--rules", required=True)
+        replay.add_argument("--warehouse", required=True)
+        replay.add_argument("--outputs", required=True)
+        replay.add_argument("--load-date")
+        replay.add_argument("--shipping-threshold", type=float, default=DEFAULT_SHIPPING_THRESHOLD)
 
     j = sub.add_parser("job", help="run one table job and write its result")
     j.add_argument("name")
@@ -95,6 +110,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--warehouse", required=True)
     s.add_argument("--checkpoint", required=True, help="stream progress folder")
     s.add_argument("--load-date")
+    s.add_argument("--shipping-threshold", type=float, default=DEFAULT_SHIPPING_THRESHOLD)
 
     p = sub.add_parser("ingest-pages", help="stage landed pages and load the search days they close")
     p.add_argument("--source", required=True, help="landing folder of page files (Parquet)")
@@ -102,8 +118,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--warehouse", required=True)
     p.add_argument("--outputs", required=True, help="folder for staged pages and snapshots")
     p.add_argument("--checkpoint", required=True)
+    p.add_argument("--runs", help="finished runs (Parquet); without them a day is loaded after a waiting period")
     p.add_argument("--complete-after-days", type=int, default=page_stream.DEFAULT_COMPLETE_AFTER_DAYS)
     p.add_argument("--load-date")
+    p.add_argument("--shipping-threshold", type=float, default=DEFAULT_SHIPPING_THRESHOLD)
 
     args = parser.parse_args(argv)
     spark = build_session()
@@ -123,7 +141,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "backfill":
         products, prices = _histories(spark, args.warehouse)
         daily.backfill(
-            read_parquet(spark, args.snapshots, schemas.LISTING_SNAPSHOTS),
+            _snapshots(spark, args.snapshots, args.daily_files),
             _config_or_table(spark, args.rules, "alert_rules"),
             products,
             prices,
@@ -131,10 +149,28 @@ def main(argv: list[str] | None = None) -> None:
             _date(args.load_date),
             args.shipping_threshold,
         )
+    elif args.command == "repair":
+        products, prices = _histories(spark, args.warehouse)
+        day = _date(args.day)
+        found = _snapshots(spark, args.snapshots, args.daily_files).where(F.col("search_date") == F.lit(day))
+        replace_dates(clean_snapshots(found, args.shipping_threshold), products, _date(args.load_date), [day])
+        restate_statistics(
+            products,
+            prices,
+            _config_or_table(spark, args.rules, "alert_rules"),
+            _outputs(args.outputs).alerts,
+            _date(args.load_date),
+            [day],
+        )
     elif args.command == "ingest-snapshots":
         products, _ = _histories(spark, args.warehouse)
         snapshot_stream.ingest_snapshots(
-            spark, args.source, products, args.checkpoint, _date(args.load_date)
+            spark,
+            args.source,
+            products,
+            args.checkpoint,
+            _date(args.load_date),
+            shipping_threshold=args.shipping_threshold,
         )
     elif args.command == "ingest-pages":
         products, _ = _histories(spark, args.warehouse)
@@ -148,6 +184,8 @@ def main(argv: list[str] | None = None) -> None:
             args.checkpoint,
             _date(args.load_date),
             args.complete_after_days,
+            shipping_threshold=args.shipping_threshold,
+            runs=read_parquet(spark, args.runs, schemas.SEARCH_RUNS) if args.runs else None,
         )
     else:
         find_job(args.name)(spark, args.tables).write.parquet(args.out)

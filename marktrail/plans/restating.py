@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +16,23 @@ from marktrail.session import ensure_checkpoint_dir
 
 
 def restate_statistics(
-    products: HistoryTable, stats_table: HistoryTable, rules: DataFrame, alerts_path: str, load_date=None
+    products: HistoryTable,
+    stats_table: HistoryTable,
+    rules: DataFrame,
+    alerts_path: str,
+    load_date=None,
+    dates: Iterable[dt.date] | None = None,
 ) -> DataFrame:
-    """Recompute the statistics of every stored listing date; report the alerts this changes.
+    """Recompute the statistics of ``dates`` and report the alerts that this changes.
 
-    Dates without listings keep their statistics.  The alerts of all dates are
+    By default these are all dates with stored listings; others keep their statistics.  The alerts of all dates are
     stored anew.  The statistics are published last: a run that stops before
     changes none, and the next one gives the same report.
     """
     ensure_checkpoint_dir(products.spark)
-    dates = products.date_list()
+    dates = products.date_list() if dates is None else list(dates)
     stored = stats_table.read()
-    fresh = to_price_analysis(daily_price_stats(products.read()), load_date).checkpoint()
+    fresh = to_price_analysis(daily_price_stats(products.read().where(F.col("search_date").isin(dates))), load_date).checkpoint()
     restated = stored.where(~F.col("search_date").isin(dates)).unionByName(fresh)
     before = alerts.alert_history(stored, rules).checkpoint()
     after = alerts.alert_history(restated, rules).checkpoint()

@@ -202,7 +202,13 @@ PRODUCTS_FILTERED_LIMITS = {
 }
 PRICE_ANALYSIS_LIMITS = {"product_category": 50, "product_name": 100}
 
+# One finished run of a day's searches.
+SEARCH_RUNS = T.StructType(
+    [T.StructField("search_date", T.DateType()), T.StructField("finished_at", T.TimestampNTZType())]
+)
+
 TABLE_SCHEMAS = {
+    "search_runs": SEARCH_RUNS,
     "watchlist": WATCHLIST,
     "search_pages": SEARCH_PAGES,
     "listing_snapshots": LISTING_SNAPSHOTS,

@@ -79,6 +79,9 @@ class Tables:
     def search_pages(self) -> DataFrame:
         return self.read("search_pages")
 
+    def search_runs(self) -> DataFrame:
+        return self.read("search_runs")
+
     def listing_snapshots(self) -> DataFrame:
         return self.read("listing_snapshots")
 

@@ -1,11 +1,13 @@
 """The command line runs a table job and the daily run."""
 
 import datetime as dt
+import json
 import os
 
 from pyspark.sql import functions as F
 
 from marktrail import cli
+from marktrail.plans.alerting import read_alerts
 from marktrail.plans.loading import HistoryTable
 from marktrail.session import fresh_dir
 from marktrail.sources.tables import Tables
@@ -48,3 +50,28 @@ def test_ingest_snapshots_command_resumes(spark, sf001):
     cli.main(args)
     after = HistoryTable.products_filtered(spark, f"{warehouse}/products_filtered").read().select("search_date").distinct().count()
     assert first == 4 and after == len(days)
+
+
+def test_backfill_reads_daily_files_and_repair_replaces_one_day(spark, tmp_path):
+    rule_file = tmp_path / "rules.json"
+    rule_file.write_text(json.dumps([{"category": "all", "name": "all", "period": 3, "type": "min", "threshold": 0.1}]))
+    warehouse, outputs = fresh_dir(spark, "t-cli-warehouse"), fresh_dir(spark, "t-cli-out")
+
+    def run(command, prices, *more):
+        folder = tmp_path / command
+        folder.mkdir()
+        for day, price in prices.items():
+            listing = {"id": "1", "title": "lamp", "condition": "new", "price": price, "installments_rate": 5,
+                       "seller_id": 7, "shipping_free": False}
+            search = {"search_terms": "lamp", "keywords": [], "category": "c", "name": "n", "data": [listing]}
+            (folder / f"{day}-raw_data.json").write_text(json.dumps([search]))
+        cli.main([command, "--snapshots", str(folder), "--daily-files", "--rules", str(rule_file),
+                  "--warehouse", warehouse, "--outputs", outputs, "--load-date", "2024-02-01", *more])
+        stats = HistoryTable.price_analysis(spark, f"{warehouse}/price_analysis").read()
+        alerts = read_alerts(spark, f"{outputs}/alerts").collect()
+        return {str(r["search_date"]): r["min"] for r in stats.collect()}, [str(r["search_date"]) for r in alerts]
+
+    first = {"2024-01-01": 10.0, "2024-01-02": 90.0}
+    assert run("backfill", first) == (first, ["2024-01-02"])
+    assert run("repair", {"2024-01-01": 55.0, "2024-01-02": 10.0}, "--day", "2024-01-02") == (
+        {"2024-01-01": 10.0, "2024-01-02": 10.0}, [])

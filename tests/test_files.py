@@ -101,3 +101,29 @@ def test_small_numbers_are_printed_in_full(spark):
     values = {1e-13: "0.0000000000001", 100.0: "100", 0.05: "0.05", 2.5: "2.5", 0.0: "0"}
     table = spark.createDataFrame([(v,) for v in values], "v double")
     assert {row["v"]: row["t"] for row in table.select("v", plain("v").alias("t")).collect()} == values
+
+
+def test_importing_an_archive_replaces_only_its_days(spark, tmp_path):
+    import json
+
+    entry = {"search_terms": " a\n\"b\" ", "keywords": [None, "é"], "category": None, "name": "n",
+             "data": [{"id": "1", "title": " x ", "condition": None, "price": 10, "installments_rate": 0.5,
+                       "seller_id": 770000001, "shipping_free": False}]}
+    empty = {"search_terms": "c", "keywords": [], "category": "c", "name": "n", "data": []}
+    table = fresh_dir(spark, "t-archive")
+
+    def import_days(folder, days):
+        (tmp_path / folder).mkdir()
+        for day, entries in days.items():
+            (tmp_path / folder / f"{day}-raw_data.json").write_text(json.dumps(entries))
+        files.import_archive(spark, str(tmp_path / folder), table)
+        rows = files.read_archive(spark, table).orderBy("search_date", "position").collect()
+        return [(str(r["search_date"]), r["position"], r["search_terms"]) for r in rows]
+
+    assert import_days("first", {"2024-01-01": [entry, empty], "2024-01-02": [empty], "2024-01-03": [empty]}) == [
+        ("2024-01-01", 0, entry["search_terms"]), ("2024-01-01", 1, "c"), ("2024-01-02", 0, "c"), ("2024-01-03", 0, "c")]
+    first = files.read_archive(spark, table).where("position = 0 AND search_date = '2024-01-01'").first()
+    assert first["keywords"] == [None, "é"]
+    assert tuple(first["data"][0]) == ("1", " x ", None, 10.0, 0.5, "770000001", False)
+    assert import_days("again", {"2024-01-01": [], "2024-01-02": [empty, entry]}) == [
+        ("2024-01-02", 0, "c"), ("2024-01-02", 1, entry["search_terms"]), ("2024-01-03", 0, "c")]

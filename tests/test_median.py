@@ -6,7 +6,8 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from marktrail.functions.median import exact_median
+from marktrail.functions.joins import hot_keys_split
+from marktrail.functions.median import band_counts, exact_median
 
 
 def _groups(seed):
@@ -53,3 +54,26 @@ def test_matches_brute_force(spark, accuracy):
 def test_even_count_is_mean_of_middle_values(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0), (1, 10.0)], "g int, v double")
     assert exact_median(df, ["g"], "v").first()["median"] == 2.5
+
+
+def test_a_dominant_group_is_split(spark):
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {key: spark.conf.get(key, None) for key in small}
+    values = spark.range(0, 400_000, 1, 8).selectExpr("IF(id % 20 = 0, id % 400, 0) AS g", "rand(1) AS v")
+    bounds = values.groupBy("g").agg(F.lit(0.4999).alias("_lo"), F.lit(0.5001).alias("_hi"))
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        with hot_keys_split(spark):
+            counted = band_counts(values, bounds.checkpoint(), ["g"], "v")
+            counted.collect()
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
