@@ -17,7 +17,9 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -102,6 +104,7 @@ class ByteBpe:
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         self.tokens = tokens
+        self.pieces = pa.array(tokens, pa.binary())
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.split_any = regex.compile(pattern).findall
         self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else None
@@ -150,6 +153,17 @@ class ByteBpe:
         """The bytes that the ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        """The bytes that each row's ids stand for, without a Python object per id."""
+        ends = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(ends, self.pieces.take(ids.flatten())), b"")
+
+
+def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+    """Lists of ids as one Arrow column."""
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1])))
+
 
 @lru_cache(maxsize=2)
 def _loaded(content: bytes, pattern: str) -> ByteBpe:
@@ -185,7 +199,7 @@ def encode_texts(
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 ids = bpe.encode_all([text or "" for text in part.column(1).to_pylist()])
-                yield pa.record_batch([part.column(0), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+                yield pa.record_batch([part.column(0), _id_lists(ids)], names=["doc_id", "ids"])
 
     chosen = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return chosen.mapInArrow(encode, "doc_id long, ids array<int>")
@@ -194,7 +208,7 @@ def encode_texts(
 def decode_ids(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
     """(doc_id, ids, data) for every row of (doc_id, ids): the bytes its ids stand for.
 
-    Null ids are taken as none.
+    Null ids are returned as none.
     """
     encoder = shared_encoder(encoded.sparkSession, rank_file)
 
@@ -203,7 +217,8 @@ def decode_ids(encoded: DataFrame, rank_file: str | None = None) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                data = [bpe.decode(ids or []) for ids in part.column(1).to_pylist()]
-                yield pa.record_batch([*part.columns, pa.array(data, pa.binary())], names=["doc_id", "ids", "data"])
+                data = bpe.decode_all(part.column(1))
+                yield pa.record_batch([*part.columns, data], names=["doc_id", "ids", "data"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, data binary")
+    ids = F.coalesce("ids", F.array().cast("array<int>")).alias("ids")
+    return encoded.select("doc_id", ids).mapInArrow(decode, "doc_id long, ids array<int>, data binary")

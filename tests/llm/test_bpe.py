@@ -51,6 +51,17 @@ def test_null_texts_repeated_rows_and_empty_tables(spark):
     assert bpe.encode_texts(documents(spark, [])).collect() == []
 
 
+def test_null_and_empty_ids_decode_to_nothing(spark):
+    rows = bpe.decode_ids(spark.createDataFrame([(1, None), (2, []), (3, [64, 64])], "doc_id long, ids array<int>"))
+    with open(bpe.default_rank_file(), "rb") as source:
+        token = bpe.parse_ranks(source.read())[64]
+    assert sorted((row["doc_id"], row["ids"], bytes(row["data"])) for row in rows.collect()) == [
+        (1, [], b""),
+        (2, [], b""),
+        (3, [64, 64], token * 2),
+    ]
+
+
 def test_a_small_vocabulary_merges_by_rank():
     tokens = [bytes([byte]) for byte in range(256)] + [b"ab", b"bc", b"abc", b" ab"]
     encoder = bpe.ByteBpe(tokens)
