@@ -74,14 +74,12 @@ def load_guard_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cleaned_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean every archived snapshot and summarise the survivors per product and day.
 
-    One shuffle brings each search's snapshot rows together and the cleaning
-    and trim run in place.  The cleaned listings are then checkpointed (to
-    the shared checkpoint folder), as a daily run stores them, because the
-    exact median reads its input more than once.
+    The exact median reads its input more than once, so the four columns that
+    the statistics need are checkpointed.
     """
     ensure_checkpoint_dir(spark)
     cleaned = cleaning.clean_snapshots(Tables(spark, tables_dir).listing_snapshots())
-    return stats.daily_price_stats(cleaned.checkpoint(eager=True))
+    return stats.daily_price_stats(cleaned.select(*stats.PRODUCT_DAY, "price").checkpoint())
 
 
 def cheapest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

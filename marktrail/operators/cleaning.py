@@ -28,6 +28,9 @@ from marktrail.operators.snapshots import SNAPSHOT_KEYS, distinct_snapshots, exp
 DEFAULT_SHIPPING_THRESHOLD = 8000
 DEFAULT_BAND_WIDTH = 2.0
 
+# Columns that a cleaned listing takes over under their own names.
+_TAGGED = ["id", "title", "price", "seller_id", "search_date", "search_terms"]
+
 
 def keep_new(listings: DataFrame) -> DataFrame:
     """only listings offered as new."""
@@ -148,9 +151,15 @@ def clean_snapshots(
 
     Each snapshot row uses its own keywords; differing rows of one search and
     day pool their listings for the trim.  Repeated listings stay.
+
+    The trim reads the listings left by F1 to F4 twice, so they are
+    checkpointed: snapshots are scanned and matched against keywords once,
+    however often the result is used.
     """
-    listings = explode_listings(distinct_snapshots(snapshots))
-    return tag_products(trim_outliers(row_filters(listings, threshold), SNAPSHOT_KEYS, k))
+    ensure_checkpoint_dir(snapshots.sparkSession)
+    kept = row_filters(explode_listings(distinct_snapshots(snapshots)), threshold)
+    kept = kept.select("search_id", "category", "name", *_TAGGED).checkpoint()
+    return tag_products(trim_outliers(kept, SNAPSHOT_KEYS, k))
 
 
 def cleaning_funnel(

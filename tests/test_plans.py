@@ -9,7 +9,7 @@ from marktrail.jobs import alerts as alert_jobs
 from marktrail.jobs import cleaning as cleaning_jobs
 from marktrail.jobs import pages as page_jobs
 from marktrail.jobs import stats as stats_jobs
-from marktrail.operators import alerts, pages
+from marktrail.operators import alerts, cleaning, pages, snapshots
 from marktrail.sources.tables import Tables
 
 
@@ -70,9 +70,9 @@ def test_page_results_are_shuffled_once(spark, sf001):
 
 
 def test_snapshot_copies_combine_before_one_shuffle(spark, sf001):
-    from marktrail.operators import cleaning
-
-    df = cleaning.clean_snapshots(Tables(spark, sf001).listing_snapshots())
+    df = cleaning.row_filters(
+        snapshots.explode_listings(snapshots.distinct_snapshots(Tables(spark, sf001).listing_snapshots()))
+    )
     df.collect()
     final = plan_of(df).split("== Initial Plan ==")[0]
     shuffles = [line for line in final.split("\n") if "Exchange hashpartitioning" in line]
@@ -81,6 +81,19 @@ def test_snapshot_copies_combine_before_one_shuffle(spark, sf001):
     assert "HashAggregate(keys=[landed_at" in below
 
 
+def test_snapshots_are_cleaned_once(spark, sf001):
+    df = cleaning.clean_snapshots(Tables(spark, sf001).listing_snapshots())
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert "FileScan" not in final and "Exchange hashpartitioning" not in final
+
+
+def test_raw_snapshots_nest_whole_pages(spark, sf001):
+    tables = Tables(spark, sf001)
+    plan = plan_of(pages.pages_to_snapshot(tables.search_pages(), tables.watchlist()))
+    assert "explode(results" not in plan
+
+
 def test_scope_matching_is_an_equi_join(spark, sf001):
     t = Tables(spark, sf001)
     plan = plan_of(alerts.alert_history(t.price_analysis(), t.alert_rules()))
