@@ -5,6 +5,10 @@ and predicts it.  Trained on the whole corpus, it scores a document by masking
 each of its characters in turn: the sum of their log-probabilities is high for
 text like the rest of the corpus and low for noise.
 
+The most frequent characters have a symbol each.  Any other is spelled by the
+halves of its UTF-8 bytes, each of which is masked and predicted like a
+character, so texts in every script are told apart.
+
 Training goes in rounds.  Each task starts from the current network, learns from
 a regular share of the masked positions of all its documents, and the networks
 are averaged by the number of positions behind them.
@@ -20,8 +24,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct characters told apart, with two more symbols: any other one, and the edge of a text.
+#: Characters with a symbol of their own.
 CHARACTERS = 62
+#: Symbols for half a byte, which spell all other characters.
+HALVES = 16
 HIDDEN = 32
 #: Pairs of characters around the masked one, by the distance of their first character.
 PAIRS = (-4, -2, 1, 3)
@@ -36,7 +42,10 @@ PORTION = 4096
 
 
 class Network(NamedTuple):
-    """``alphabet`` and the weights; every pair position has a row per pair of symbols."""
+    """``alphabet`` and the weights; every pair position has a row per pair of symbols.
+
+    The symbols are the alphabet, the halves of a byte and the edge of a text.
+    """
 
     alphabet: np.ndarray
     pairs: np.ndarray
@@ -46,7 +55,7 @@ class Network(NamedTuple):
 
     @property
     def symbols(self) -> int:
-        return len(self.alphabet) + 2
+        return len(self.alphabet) + HALVES + 1
 
     def weights(self) -> list[np.ndarray]:
         return [self.pairs, self.bias, self.out, self.out_bias]
@@ -54,7 +63,7 @@ class Network(NamedTuple):
 
 def new_network(alphabet: np.ndarray, hidden: int = HIDDEN, seed: int = 0) -> Network:
     """Random small weights, the same for the same alphabet."""
-    draw, count = np.random.default_rng(seed), len(alphabet) + 2
+    draw, count = np.random.default_rng(seed), len(alphabet) + HALVES + 1
     return Network(
         np.sort(alphabet.astype(np.uint32)),
         draw.normal(0, 0.1, (len(PAIRS), count * count, hidden)).astype(np.float32),
@@ -68,17 +77,29 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
 
 
+def _spell(network: Network, points: np.ndarray) -> np.ndarray:
+    """Symbols of characters: one for each of the alphabet, two per UTF-8 byte for others."""
+    at = np.searchsorted(network.alphabet, points).astype(np.int32)
+    rare = np.append(network.alphabet, np.uint32(0xFFFFFFFF))[at] != points
+    if not rare.any():
+        return at
+    others = points[rare]
+    data = np.frombuffer(others.tobytes().decode("utf-32-le").encode(), np.uint8)
+    sizes = np.ones(len(points), np.int64)
+    sizes[rare] = 2 * (1 + (others > 0x7F) + (others > 0x7FF) + (others > 0xFFFF))
+    symbols = np.repeat(at, sizes)
+    symbols[np.repeat(rare, sizes)] = len(network.alphabet) + np.stack([data >> 4, data & 15], axis=1).ravel()
+    return symbols
+
+
 def _encode(network: Network, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All texts in one row of symbols with edges between them; positions and owners of characters."""
-    other, edge = len(network.alphabet), len(network.alphabet) + 1
-    gap = np.full(WINDOW, edge, np.int32)
-    known = np.append(network.alphabet, np.uint32(0xFFFFFFFF))
+    """All texts in one row of symbols with edges between them; positions and owners of the symbols."""
+    gap = np.full(WINDOW, network.symbols - 1, np.int32)
     parts, sizes = [gap], []
     for text in texts:
-        points = _points(text or "")
-        at = np.searchsorted(network.alphabet, points)
-        parts += [np.where(known[at] == points, at, other).astype(np.int32), gap]
-        sizes.append(len(points))
+        spelled = _spell(network, _points(text or ""))
+        parts += [spelled, gap]
+        sizes.append(len(spelled))
     owners = np.repeat(np.arange(len(texts)), sizes)
     places = np.arange(len(owners)) + WINDOW * (owners + 1)
     return np.concatenate(parts), places, owners
@@ -107,11 +128,11 @@ def log_likelihoods(network: Network, texts: list[str | None]) -> tuple[np.ndarr
         scores = _hidden(network, codes, here) @ network.out
         scores += network.out_bias
         scores -= scores[np.arange(len(here)), symbols[here]][:, None]
-        # The masked character itself adds 1, so no sum is too small for a logarithm.
+        # The masked symbol itself adds 1, so no sum is too small for a logarithm.
         with np.errstate(over="ignore"):
             total = np.minimum(np.exp(scores, out=scores) @ ones, np.finfo(np.float32).max)
         sums -= np.bincount(owners[start : start + PORTION], np.log(total), len(texts))
-    return sums, np.bincount(owners, minlength=len(texts))
+    return sums, np.array([len((text or "").lower()) for text in texts], np.int64)
 
 
 def train(network: Network, texts: list[str | None], phase: int, rate: float = RATE) -> int:
