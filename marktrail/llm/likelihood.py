@@ -9,9 +9,10 @@ The most frequent characters have a symbol each.  Any other is spelled by the
 halves of its UTF-8 bytes, each of which is masked and predicted like a
 character, so texts in every script are told apart.
 
-Training goes in rounds.  Each task starts from the current network, learns from
-a regular share of the masked positions of all its documents, and the networks
-are averaged by the number of positions behind them.
+Training goes in rounds, which share out the positions of all documents, so that
+each position is learnt from once.  In a round, each task starts from the current
+network and learns from its documents; then the networks are averaged by the
+number of positions behind them.
 """
 
 from __future__ import annotations
@@ -32,8 +33,6 @@ HIDDEN = 32
 #: Pairs of characters around the masked one, by the distance of their first character.
 PAIRS = (-4, -2, 1, 3)
 WINDOW = 4
-#: One position in STRIDE is learnt from in each round; every round takes others.
-STRIDE = 16
 ROUNDS = 2
 BATCH = 512
 RATE = 0.05
@@ -135,32 +134,38 @@ def log_likelihoods(network: Network, texts: list[str | None]) -> tuple[np.ndarr
     return sums, np.array([len((text or "").lower()) for text in texts], np.int64)
 
 
-def train(network: Network, texts: list[str | None], phase: int, rate: float = RATE) -> int:
-    """Learn from every STRIDE-th character of the texts, in place; return how many."""
+def train(
+    network: Network, texts: list[str | None], phase: int, rate: float = RATE, rounds: int = ROUNDS
+) -> int:
+    """Learn from the positions of the texts that fall to round ``phase``, in place; return how many."""
     symbols, places, _ = _encode(network, texts)
     codes = _pair_codes(network, symbols)
-    chosen = places[phase % STRIDE :: STRIDE]
+    chosen = places[phase % rounds :: rounds]
     # Neighbours in a batch come from all over the texts.
     chosen = chosen[np.random.default_rng(phase).permutation(len(chosen))]
+    tables, hidden_size = network.pairs.reshape(-1), len(network.bias)
+    starts = np.arange(len(PAIRS)) * network.symbols**2
+    cells, offsets = np.arange(hidden_size), np.array(PAIRS)
     for start in range(0, len(chosen), BATCH):
         here = chosen[start : start + BATCH]
         hidden = _hidden(network, codes, here)
-        scores = hidden @ network.out + network.out_bias
-        scores -= scores.max(axis=1, keepdims=True)
-        error = np.exp(scores, out=scores)
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(here)), symbols[here]] -= 1
-        back = (error @ network.out.T) * (hidden > 0)
+        # A row per symbol: sums over the rows are faster than sums along them.
+        error = network.out.T @ hidden.T
+        error += network.out_bias[:, None]
+        error -= error.max(axis=0)
+        np.exp(error, out=error)
+        error /= error.sum(axis=0)
+        error[symbols[here], np.arange(len(here))] -= 1
+        back = (network.out @ error).T * (hidden > 0)
         step = rate / np.sqrt(len(here))
-        network.out[:] -= step * (hidden.T @ error)
-        network.out_bias[:] -= step * error.sum(axis=0)
+        network.out[:] -= step * (error @ hidden).T
+        network.out_bias[:] -= step * error.sum(axis=1)
         network.bias[:] -= step * back.sum(axis=0)
         back *= rate
-        for table, offset in zip(network.pairs, PAIRS):
-            seen = codes[here + offset]
-            order = np.argsort(seen)
-            first = np.flatnonzero(np.diff(seen[order], prepend=-1))
-            table[seen[order[first]]] -= np.add.reduceat(back[order], first)
+        # Single numbers, since NumPy adds up repeated places fast only in one dimension.
+        rows = codes[here[:, None] + offsets] + starts
+        at = (rows * hidden_size)[:, :, None] + cells
+        np.subtract.at(tables, at.ravel(), np.repeat(back[:, None], len(PAIRS), axis=1).ravel())
     return len(chosen)
 
 
@@ -203,7 +208,7 @@ def fit(docs: DataFrame, text_col: str = "text", rounds: int = ROUNDS, rate: flo
             own = Network(own.alphabet, *(weights.copy() for weights in own.weights()))
             seen = 0
             for part in _in_portions(batches):
-                seen += train(own, part.column(0).to_pylist(), phase * STRIDE // rounds, rate)
+                seen += train(own, part.column(0).to_pylist(), phase, rate, rounds)
             if seen:
                 flat = np.concatenate([weights.ravel() for weights in own.weights()])
                 yield pa.record_batch([pa.array([seen]), pa.array([flat.tobytes()])], names=["seen", "weights"])
