@@ -5,10 +5,13 @@ address is nearest.  So pages are sorted by host and path, each is paired with
 the neighbour on the same host that has more of the path in common, and their
 text lines are aligned by longest common subsequence.  Shared lines go.
 
-What two articles have in common is no boilerplate, though: they may quote the
-same passage.  Lines inside a marked article are therefore left out of the
-alignment, and the markup has the last word on lines that only one page has,
-such as adverts and readers' comments.
+What two articles have in common may be a passage that both quote, though.  A line
+inside a marked article or main part therefore goes only if the four nearest pages
+all have it; a host with fewer other pages gives too little evidence.  The markup has the last word on lines that only one page has, such as
+adverts and readers' comments.
+
+Pages of a host with the same lines count as one page, so copies are never
+compared with each other and all lose the same lines.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 
 from marktrail.functions.joins import broadcast_if_small
 from marktrail.llm.ranks import with_rank
+from marktrail.session import ensure_checkpoint_dir
 
 #: Elements that never hold content.
 LEFT_OUT = frozenset(
@@ -50,12 +55,16 @@ ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search dial
 ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
 
+#: Pages that must all have a line before it goes from a marked part.
+WITNESSES = 4
+
+
 class Line(NamedTuple):
-    """A block's text; whether markup leaves it out, and what kind of main part it is in."""
+    """A block's text; whether markup leaves it out, and whether it is in a marked main part."""
 
     text: str
     left_out: bool
-    part: str
+    marked: bool
 
 
 class _Lines(HTMLParser):
@@ -71,8 +80,7 @@ class _Lines(HTMLParser):
         text = " ".join("".join(self.words).split())
         self.words.clear()
         if text:
-            part = "article" if self.open["article"] else "main" if self.open["main"] else ""
-            self.lines.append(Line(text, self.out > 0, part))
+            self.lines.append(Line(text, self.out > 0, self.open["article"] + self.open["main"] > 0))
 
     def _leaves_out(self, tag: str, attrs: dict[str, str | None]) -> bool:
         if tag in LEFT_OUT or "hidden" in attrs or attrs.get("role") in ASIDE_ROLES:
@@ -136,12 +144,6 @@ def page_lines(html: str | None) -> list[Line]:
     return parser.lines
 
 
-def main_part(lines: list[Line]) -> str:
-    """What marks the main part of the page: an article, else ``main``, else nothing."""
-    parts = {line.part for line in lines if not line.left_out}
-    return "article" if "article" in parts else "main" if "main" in parts else ""
-
-
 def common_lines(a: list, b: list) -> list[int]:
     """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``.
 
@@ -175,14 +177,18 @@ def _shared_prefix(a: str, b: str) -> int:
     return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
-def _partner(row: dict) -> list[int] | None:
-    """Line hashes of the nearest page on the same host that isn't a copy of this one."""
-    near = []
-    for side in ("previous", "next"):
-        other = row[side]
-        if other and other["host"] == row["host"] and other["lines"] != row["lines"]:
-            near.append((_shared_prefix(other["path"], row["path"]), other["lines"]))
-    return max(near, key=lambda x: x[0])[1] if near else None
+def _shared_lines(own: dict, others: list[dict]) -> tuple[list[int], list[int]]:
+    """Positions of the lines that the nearest page of the host has too, and of those that all near ones have."""
+    near = [other for other in others if other["host"] == own["host"]]
+    near.sort(key=lambda x: (-_shared_prefix(x["path"], own["path"]), abs(x["rank"] - own["rank"]), x["rank"]))
+    if not near:
+        return [], []
+    once = common_lines(own["lines"], near[0]["lines"])
+    everywhere = set(once) if len(near) >= WITNESSES else set()
+    for other in near[1:WITNESSES]:
+        if everywhere:
+            everywhere.intersection_update(common_lines(own["lines"], other["lines"]))
+    return once, sorted(everywhere)
 
 
 def extract_text(
@@ -191,57 +197,58 @@ def extract_text(
     """(page_id, url, text) for every page: its main text, with one space between blocks.
 
     Character references are decoded and white space inside a block becomes one
-    space.  A null page is empty.  A page without a marked article keeps the
-    lines that its partner doesn't have.  With no other page on its host, or
-    only copies beside it, it keeps what the markup allows.  Repeated rows give
-    repeated results.  Aligning takes one bit per pair of lines of two pages.
+    space.  A null page is empty.  A page keeps the lines that the markup allows
+    and its partner doesn't have, and inside a marked article or main part also
+    those that one of its four nearest pages lacks.  With nothing but copies on its host, it
+    keeps what the markup allows.  Repeated rows give repeated results.
+    Aligning takes one bit per pair of lines of two pages.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
         F.col(url_col).cast("string").alias("url"),
         F.col(html_col).cast("string").alias("html"),
     ).withColumn("key", F.xxhash64("page_id", "url", "html"))
 
+    numbers = pa.list_(pa.int32())
+    aligned = pa.schema([("host", pa.string()), ("digest", pa.binary()), ("once", numbers), ("everywhere", numbers)])
+
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
-                hashes, open_ = [], []
-                for html in part.column("html").to_pylist():
-                    lines = page_lines(html)
-                    main = main_part(lines)
-                    free = [line for line in lines if not main or line.left_out or line.part != main]
-                    hashes.append([xxhash.xxh64_intdigest(line.text) - (1 << 63) for line in free])
-                    # Lines whose fate the markup leaves open.
-                    open_.append([] if main else [k for k, line in enumerate(lines) if not line.left_out])
+                hashes = [
+                    np.array([xxhash.xxh64_intdigest(line.text) for line in page_lines(html)], np.uint64).view(np.int64)
+                    for html in part.column("html").to_pylist()
+                ]
+                digests = [xxhash.xxh3_128_digest(lines.tobytes()) for lines in hashes]
                 yield pa.record_batch(
                     [part.column("key"), part.column("host"), part.column("path")]
-                    + [pa.array(hashes, pa.list_(pa.int64())), pa.array(open_, pa.list_(pa.int32()))],
-                    names=["key", "host", "path", "lines", "open"],
+                    + [pa.array(digests, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
+                    names=["key", "host", "path", "digest", "lines"],
                 )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, gone = [], []
+            out = []
             for row in batch.to_pylist():
-                other = _partner(row)
-                shared = set(common_lines(row["lines"], other)) if other else set()
-                if shared := sorted(shared.intersection(row["open"])):
-                    keys.append(row["key"])
-                    gone.append(shared)
-            yield pa.record_batch([pa.array(keys, pa.int64()), pa.array(gone, pa.list_(pa.int32()))], names=["key", "gone"])
+                own = next((page for page in row["pages"] if page["rank"] == row["at"]), None)
+                if own:
+                    once, everywhere = _shared_lines(own, [page for page in row["pages"] if page is not own])
+                    if once:
+                        out.append({"host": own["host"], "digest": own["digest"], "once": once, "everywhere": everywhere})
+            yield pa.RecordBatch.from_pylist(out, aligned)
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part, texts = batch.slice(start, 200), []
-                for html, gone in zip(part.column("html").to_pylist(), part.column("gone").to_pylist()):
-                    lines = page_lines(html)
-                    main, gone = main_part(lines), set(gone or ())
+                for html, once, everywhere in zip(*(part.column(name).to_pylist() for name in ("html", "once", "everywhere"))):
+                    once, everywhere = set(once or ()), set(everywhere or ())
                     kept = (
                         line.text
-                        for k, line in enumerate(lines)
-                        if not line.left_out and line.part == main and k not in gone
+                        for k, line in enumerate(page_lines(html))
+                        if not line.left_out and k not in (everywhere if line.marked else once)
                     )
                     texts.append(" ".join(kept))
                 yield pa.record_batch(
@@ -255,21 +262,31 @@ def extract_text(
         F.regexp_extract(address, r"^(?:\w+://[^/?#]*)?([^?#]*)", 1).alias("path"),
         "html",
     )
-    hashed = located.mapInArrow(hash_lines, "key long, host string, path string, lines array<long>, open array<int>")
-    ranked = with_rank(hashed, "host", "path", "key")
-    page = F.struct("host", "path", "lines")
-    before = ranked.select((F.col("rank") + 1).alias("rank"), page.alias("previous"))
-    after = ranked.select((F.col("rank") - 1).alias("rank"), page.alias("next"))
+    hashed = located.mapInArrow(
+        hash_lines, "key long, host string, path string, digest binary, lines array<long>"
+    ).checkpoint()
+    distinct = hashed.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
+    ranked = with_rank(distinct, "host", "path", "digest")
+    # Pages at the end of a host find all their witnesses on one side.
     shared = (
-        ranked.join(before, "rank", "left")
-        .join(after, "rank", "left")
-        .drop("rank")
-        .mapInArrow(align, "key long, gone array<int>")
+        ranked.select(
+            F.explode(F.sequence(F.col("rank") - WITNESSES, F.col("rank") + WITNESSES)).alias("at"),
+            F.struct("rank", "host", "path", "digest", "lines").alias("page"),
+        )
+        .groupBy("at")
+        .agg(F.collect_list("page").alias("pages"))
+        .mapInArrow(align, "host string, digest binary, once array<int>, everywhere array<int>")
+        .checkpoint()
+    )
+    gone = (
+        hashed.select("key", "host", "digest")
+        .join(broadcast_if_small(shared), ["host", "digest"])
+        .select("key", "once", "everywhere")
         .dropDuplicates(["key"])
         .checkpoint()
     )
     return (
-        rows.join(broadcast_if_small(shared), "key", "left")
-        .select("page_id", "url", "html", "gone")
+        rows.join(broadcast_if_small(gone), "key", "left")
+        .select("page_id", "url", "html", "once", "everywhere")
         .mapInArrow(render, "page_id long, url string, text string")
     )

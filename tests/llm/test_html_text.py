@@ -2,7 +2,7 @@ import html
 import random
 import re
 
-from marktrail.llm.html_text import common_lines, extract_text, main_part, page_lines
+from marktrail.llm.html_text import common_lines, extract_text, page_lines
 from marktrail.llm.jobs import page_texts
 
 SCHEMA = "page_id long, url string, html string"
@@ -31,9 +31,7 @@ def test_common_lines_are_a_longest_common_subsequence():
 
 
 def text_of(page):
-    lines = page_lines(page)
-    main = main_part(lines)
-    return " ".join(line.text for line in lines if not line.left_out and line.part == main)
+    return " ".join(line.text for line in page_lines(page) if not line.left_out)
 
 
 def test_markup_decides_inside_marked_articles():
@@ -81,6 +79,24 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert extract_text(table.limit(0)).collect() == []
 
 
+def test_differencing_decides_inside_and_outside_marked_parts(spark):
+    def page(k):
+        quoted = "<p>Quoted</p>" if k < 2 else ""
+        return f"<div>Top</div><article><p>Read more</p><p>story {k}</p>{quoted}</article><div>note {k}</div>"
+
+    card = "<main><div>the story</div></main><article class=card>teaser</article>"
+    rows = [(k, f"http://a.example/{k}", page(k)) for k in range(5)] + [(9, "http://b.example/", card)]
+    found = {row["page_id"]: row["text"] for row in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {
+        0: "story 0 Quoted note 0",
+        1: "story 1 Quoted note 1",
+        2: "story 2 note 2",
+        3: "story 3 note 3",
+        4: "story 4 note 4",
+        9: "the story teaser",
+    }
+
+
 def test_job_returns_the_articles(spark, sf001):
     pages = {row["page_id"]: row["html"] or "" for row in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     found = page_texts(spark, sf001).collect()
