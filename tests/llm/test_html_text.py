@@ -97,6 +97,15 @@ def test_differencing_decides_inside_and_outside_marked_parts(spark):
     }
 
 
+def test_copies_all_lose_the_same_lines(spark):
+    def page(story):
+        return f"<div>Menu</div><div>{story}</div><div>Bottom</div>"
+
+    rows = [(k, f"http://a.example/{k}", page("copied" if 1 <= k <= 5 else f"own {k}")) for k in range(7)]
+    found = {row["page_id"]: row["text"] for row in extract_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found == {0: "own 0", 6: "own 6"} | dict.fromkeys(range(1, 6), "copied")
+
+
 def test_job_returns_the_articles(spark, sf001):
     pages = {row["page_id"]: row["html"] or "" for row in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     found = page_texts(spark, sf001).collect()
