@@ -1,7 +1,7 @@
 """Web archives: a deterministic sharded WARC writer, and a reader.
 
-Records are sorted by page id and cut into shards of a fixed number of records,
-so the same pages always give the same files.  A task writes a shard's files
+Records are sorted by page id and cut into shards whose number of records depends
+only on how many there are, so the same pages always give the same files.  A task writes a shard's files
 one after the other and starts the next when the compressed size is reached.
 Each file is written under a temporary name and renamed when it is complete.
 The files that count are those in the manifest, which Spark commits at the end;
@@ -28,7 +28,10 @@ from pyspark.sql import functions as F
 from marktrail.functions.joins import broadcast_if_small
 from marktrail.llm.ranks import with_rank
 
-SHARD_RECORDS = 5000
+#: Shards are written in parallel, so they only grow once there are this many.
+SHARDS = 200
+#: Fewest and most records in a shard; the most fill more than one file.
+SHARD_RECORDS = (5000, 2_000_000)
 #: A file is closed once it holds this much compressed data.
 FILE_BYTES = 1 << 30
 #: Date in the headers; fixed, so that files can be reproduced.
@@ -76,6 +79,12 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def shard_size(records: int) -> int:
+    """Records in each shard of an archive of so many."""
+    least, most = SHARD_RECORDS
+    return min(max(records // SHARDS, least), most)
+
+
 class _ShardWriter:
     """Writes one shard's files and remembers what each of them holds."""
 
@@ -123,7 +132,7 @@ def write_archive(
     url_col: str = "url",
     payload_col: str = "html",
     revisit_bytes: int = 0,
-    shard_records: int = SHARD_RECORDS,
+    shard_records: int | None = None,
     file_bytes: int = FILE_BYTES,
 ) -> DataFrame:
     """Write a WARC record per page below the new, shared ``folder``; return its manifest.
@@ -151,6 +160,7 @@ def write_archive(
         .checkpoint()
     )
     ranked = with_rank(rows.select("page_id"), "page_id")
+    shard_records = shard_records or shard_size(ranked.count())
     starts = ranked.where((F.col("rank") % shard_records == 0) & F.col("page_id").isNotNull())
     # One id per shard but the first.
     bounds = np.array(sorted(row[0] for row in starts.where("rank > 0").select("page_id").collect()), np.int64)
