@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktrail.llm import bpe, decontaminate, exact_dedup, html_text, language, likelihood, packing, simhash, warc
+from marktrail.llm import (
+    bpe,
+    collocations,
+    decontaminate,
+    exact_dedup,
+    html_text,
+    language,
+    likelihood,
+    packing,
+    simhash,
+    warc,
+)
 from marktrail.session import fresh_dir
 
 
@@ -80,3 +91,8 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document's text is under a network trained on all of them."""
     docs = _table(spark, tables_dir, "documents")
     return likelihood.score_documents(docs, likelihood.fit(docs))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phrases of two or three words that belong together, the best of each language."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
