@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marktrail.functions.joins import hot_keys_split
+from marktrail.llm.bitmaps import bitmap, holds
 from marktrail.session import ensure_checkpoint_dir
 
 #: Characters that end a piece of text; no phrase goes beyond them.
@@ -37,11 +38,6 @@ TOP = 2000
 SAMPLE_SHARE = 0.25
 #: The sample's threshold as a share of what a phrase of ``min_count`` should reach there.
 LOWERED = 0.8
-#: Bits per proposed phrase, and the exponents between which a bitmap's size is held (4 KB and 128 MB).
-BITS_EACH = 16
-BITMAP_EXPONENTS = (15, 30)
-#: Bits in a bitmap that Spark builds per bucket.
-BUCKET_BITS = 32_768
 #: Parts into which each language is split before its best phrases are ranked.
 RANK_PARTS = 64
 
@@ -62,9 +58,7 @@ def _ages(codes: np.ndarray, proposed: list[np.ndarray]) -> np.ndarray:
     """Number of the first bitmap that holds each hash, or how many there are."""
     ages = np.full(len(codes), len(proposed), np.uint8)
     for age in reversed(range(len(proposed))):
-        bits = proposed[age]
-        at = codes & np.uint64(8 * len(bits) - 1)
-        ages[bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1] = age
+        ages[holds(proposed[age], codes)] = age
     return ages
 
 
@@ -77,42 +71,38 @@ def _count_portion(
     end there were counted with it.
     """
     coded = tokens.dictionary_encode()
-    words, ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64)
+    words, ids = coded.dictionary, coded.indices.to_numpy()
     latest, size = len(proposed) - 1, len(words)
-    place = words.index(_BREAK).as_py()
-    inside = ids != place
-    codes, keys = np.full(len(ids), xxhash.xxh64_intdigest(lang, 42), np.uint64), np.zeros(len(ids), np.int64)
-    ages = np.zeros(len(ids) + 1, np.uint8)
+    start = np.uint64(xxhash.xxh64_intdigest(lang, 42))
+    hashes = np.array([xxhash.xxh64_intdigest(word, 42) for word in words.to_pylist()], np.uint64)
+    spread = hashes[ids]
+    inside = ids != words.index(_BREAK).as_py()
+    within, keys, codes = inside, ids.astype(np.int64), _follow(start, spread)
+    # Words have no parts to wait for, so the first bitmap counts them all.
+    due = np.full(len(ids), latest == 0)
     for length in range(1, max_words + 1):
-        starts = len(ids) - length + 1
-        if starts <= 0:
-            return
-        last = slice(length - 1, None)
-        inside = inside[:starts] & (ids[last] != place)
-        codes = _follow(codes[:starts], hashes[ids[last]])
-        keys = keys[:starts] * size + ids[last]
-        # A phrase is counted once all of its parts are proposed; words have no parts.
-        due = np.maximum(ages[:starts], ages[1 : starts + 1]) == latest if length > 1 else latest == 0
-        chosen = inside & due
+        if length > 1:
+            ages = _ages(codes, proposed)
+            # A phrase is counted once all of its parts are proposed.
+            due = np.maximum(ages[:-1], ages[1:]) == latest
+            within = within[:-1] & inside[length - 1 :]
+            codes = _follow(codes[:-1], spread[length - 1 :])
+            keys = keys[:-1] * size + ids[length - 1 :]
+        chosen = within & due
         chosen[: max(0, carried - length + 1)] = False
-        ages = _ages(codes, proposed)
-        distinct, first, times = _distinct(keys[chosen])
-        known = ages[chosen][first] <= latest if length < max_words else np.ones(len(first), bool)
+        distinct, times = np.unique(keys[chosen], return_counts=True)
         parts = []
         for _ in range(length):
             distinct, part = np.divmod(distinct, size)
-            parts.insert(0, words.take(pa.array(part)))
-        yield pc.binary_join_element_wise(*parts, b" "), times, known
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, where each occurs, and how often."""
-    coded = pa.array(keys).dictionary_encode()
-    ids = coded.indices.to_numpy()
-    first = np.zeros(len(coded.dictionary), np.int64)
-    first[ids] = np.arange(len(ids))
-    return coded.dictionary.to_numpy(), first, np.bincount(ids, minlength=len(first))
+            parts.insert(0, part)
+        phrases = pc.binary_join_element_wise(*[words.take(pa.array(part)) for part in parts], b" ")
+        known = np.ones(len(times), bool)
+        if length < max_words:
+            code = start
+            for part in parts:
+                code = _follow(code, hashes[part])
+            known = _ages(code, proposed) <= latest
+        yield phrases, times, known
 
 
 def _portions(texts: list[bytes], size: int, overlap: int) -> Iterator[tuple[pa.Array, int]]:
@@ -178,25 +168,13 @@ def count_phrases(texts: DataFrame, proposed: list[np.ndarray], max_words: int)
     )
 
 
-def bitmap(phrases: DataFrame) -> np.ndarray:
-    """Bits of the hashes of (lang, phrase), in a size that suits their number up to a limit."""
-    least, most = BITMAP_EXPONENTS
-    size = 2 ** min(max((BITS_EACH * phrases.count()).bit_length(), least), most)
-    code = F.aggregate(
+def _code():
+    """The hash of columns ``lang`` and ``phrase`` that tasks compute word by word."""
+    return F.aggregate(
         F.transform(F.split("phrase", " "), lambda word: F.xxhash64(word)),
         F.xxhash64("lang"),
         lambda codes, more: F.shiftleft(codes, 7).bitwiseOR(F.shiftrightunsigned(codes, 57)).bitwiseXOR(more),
     )
-    place = code.bitwiseAND(F.lit(size - 1)) + 1
-    buckets = (
-        phrases.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-        .collect()
-    )
-    bits = np.zeros((size // BUCKET_BITS, BUCKET_BITS // 8), np.uint8)
-    for row in buckets:
-        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
 
 
 def frequent_phrases(
@@ -215,7 +193,7 @@ def frequent_phrases(
     missing = sample.where((F.col("times") >= lowered) & (F.col("phrase") != "")).select("lang", "phrase").checkpoint()
     proposed, passes = [], []
     while not passes or not missing.isEmpty():
-        proposed.append(bitmap(missing))
+        proposed.append(bitmap(missing, _code()))
         counted = count_phrases(texts, proposed, max_words)
         passes.append(counted.where((F.col("times") >= min_count) | (F.col("phrase") == "")).checkpoint())
         missing = passes[-1].where(~F.col("known"))
