@@ -14,6 +14,7 @@ from marktrail.llm import (
     language,
     likelihood,
     packing,
+    quality,
     simhash,
     warc,
 )
@@ -96,3 +97,17 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phrases of two or three words that belong together, the best of each language."""
     return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from three quarters of the labelled ones.
+
+    The last quarter, chosen by a checksum of the id, is marked ``held_out`` and
+    shows how well the scores work.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    network = quality.learn(docs.where(~held_out), _table(spark, tables_dir, "labels"))
+    return quality.score_quality(docs, network).select(
+        "doc_id", held_out.alias("held_out"), "score", F.when(F.col("score") >= 0.7, 1).otherwise(0).alias("predicted")
+    )
