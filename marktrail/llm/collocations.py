@@ -63,14 +63,13 @@ def _ages(codes: np.ndarray, proposed: list[np.ndarray]) -> np.ndarray:
 
 
 def _count_portion(
-    lang: str, tokens: pa.Array, carried: int, proposed: list[np.ndarray], max_words: int
+    lang: str, coded: pa.DictionaryArray, carried: int, proposed: list[np.ndarray], max_words: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """(phrases, times, known) per length for the phrases that fall to the latest bitmap.
 
     The first ``carried`` tokens were part of the portion before, so phrases that
     end there were counted with it.
     """
-    coded = tokens.dictionary_encode()
     words, ids = coded.dictionary, coded.indices.to_numpy()
     latest, size = len(proposed) - 1, len(words)
     start = np.uint64(xxhash.xxh64_intdigest(lang, 42))
@@ -105,7 +104,7 @@ def _count_portion(
         yield phrases, times, known
 
 
-def _portions(texts: list[bytes], size: int, overlap: int) -> Iterator[tuple[pa.Array, int]]:
+def _portions(texts: list[bytes], size: int, overlap: int) -> Iterator[tuple[pa.DictionaryArray, int]]:
     """Words and breaks of the texts, about ``size`` bytes at a time.
 
     Each portion starts with the last ``overlap`` tokens of the one before; their
@@ -117,9 +116,13 @@ def _portions(texts: list[bytes], size: int, overlap: int) -> Iterator[tuple[pa.
         end = data.find(b" ", start + size)
         end = len(data) if end < 0 else end
         tokens = [*tail, *data[start:end].split()]
+        start, carried = end, len(tail)
+        tail = tokens[-overlap:] if overlap else []
         # A break closes the portion, so that its words always include one.
-        yield pa.array([*tokens, _BREAK], pa.binary()), len(tail)
-        start, tail = end, tokens[-overlap:] if overlap else []
+        coded = pa.array([*tokens, _BREAK], pa.binary()).dictionary_encode()
+        # Single words take far more memory than their codes.
+        del tokens
+        yield coded, carried
 
 
 def count_phrases(texts: DataFrame, proposed: list[np.ndarray], max_words: int) -> DataFrame:
@@ -138,9 +141,9 @@ def count_phrases(texts: DataFrame, proposed: list[np.ndarray], max_words: int)
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang, own in held.items():
-                for tokens, carried in _portions(own, size, max_words - 1):
+                for coded, carried in _portions(own, size, max_words - 1):
                     for length, (phrases, times, known) in enumerate(
-                        _count_portion(lang, tokens, carried, shared.value, max_words)
+                        _count_portion(lang, coded, carried, shared.value, max_words)
                     ):
                         if not length and len(times):
                             phrases = pa.concat_arrays([phrases, pa.array([b""])])
