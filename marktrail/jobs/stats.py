@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktrail.operators import cleaning, stats
+from marktrail.jobs.cleaning import storable_listings
+from marktrail.operators import cleaning, price_levels, stats
 from marktrail.session import ensure_checkpoint_dir
 from marktrail.sources.tables import Tables
 
@@ -90,3 +91,13 @@ def cheapest_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Day-over-day price moves of every stored listing."""
     return stats.listing_price_moves(Tables(spark, tables_dir).products_filtered())
+
+
+def category_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price index of each category, from the archived offers seen on successive days."""
+    return price_levels.category_price_index(storable_listings(spark, tables_dir))
+
+
+def price_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product's stored median price shifted for good, and by how much."""
+    return price_levels.price_level_shifts(Tables(spark, tables_dir).price_analysis())

@@ -128,6 +128,23 @@ def trim_outliers(
     )
 
 
+def judged_listings(
+    snapshots: DataFrame,
+    columns: Sequence[str],
+    threshold: float = DEFAULT_SHIPPING_THRESHOLD,
+    k: float = DEFAULT_BAND_WIDTH,
+) -> DataFrame:
+    """``columns`` of the listings that F1 to F4 keep, with their price band and the ``outlier`` flag.
+
+    The trim reads the listings left by F1 to F4 twice, so they are
+    checkpointed: snapshots are scanned and matched against keywords once,
+    however often the result is used.
+    """
+    ensure_checkpoint_dir(snapshots.sparkSession)
+    kept = row_filters(explode_listings(distinct_snapshots(snapshots)), threshold)
+    return split_outliers(kept.select(*dict.fromkeys([*SNAPSHOT_KEYS, "price", *columns])).checkpoint(), SNAPSHOT_KEYS, k)
+
+
 def tag_products(listings: DataFrame) -> DataFrame:
     """Project the surviving listings onto the history's columns."""
     return listings.select(
@@ -151,15 +168,9 @@ def clean_snapshots(
 
     Each snapshot row uses its own keywords; differing rows of one search and
     day pool their listings for the trim.  Repeated listings stay.
-
-    The trim reads the listings left by F1 to F4 twice, so they are
-    checkpointed: snapshots are scanned and matched against keywords once,
-    however often the result is used.
     """
-    ensure_checkpoint_dir(snapshots.sparkSession)
-    kept = row_filters(explode_listings(distinct_snapshots(snapshots)), threshold)
-    kept = kept.select("search_id", "category", "name", *_TAGGED).checkpoint()
-    return tag_products(trim_outliers(kept, SNAPSHOT_KEYS, k))
+    judged = judged_listings(snapshots, ["category", "name", *_TAGGED], threshold, k)
+    return tag_products(judged.where(~F.col("outlier")))
 
 
 def cleaning_funnel(
@@ -169,8 +180,10 @@ def cleaning_funnel(
 ) -> DataFrame:
     """Per search and day: listings left after each cleaning step.
 
-    Searches whose snapshot holds no listing report zeros.
+    Searches whose snapshot holds no listing report zeros.  The price and the
+    outcome of each filter are checkpointed, so snapshots are scanned once.
     """
+    ensure_checkpoint_dir(snapshots.sparkSession)
     rows = explode_listings(distinct_snapshots(snapshots), outer=True)
     present = F.col("position").isNotNull()
     f1 = present & C.is_new("condition")
@@ -185,7 +198,7 @@ def cleaning_funnel(
         f2.alias("f2"),
         f3.alias("f3"),
         f4.alias("f4"),
-    )
+    ).checkpoint()
     band = _band(flagged.where("f4"), SNAPSHOT_KEYS)
     return (
         flagged.join(band, SNAPSHOT_KEYS, "left")
