@@ -13,9 +13,9 @@ import base64
 import os
 import re
 import struct
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +109,8 @@ class ByteBpe:
         self.split_any = regex.compile(pattern).findall
         self.split_latin = re.compile(LATIN_PATTERN).findall if pattern == SPLIT_PATTERN else None
         self.model = sentencepiece.SentencePieceProcessor(model_proto=serialise_model(tokens))
-        self.known: dict[str, list[int]] = {}
+        # Ids as 32-bit numbers side by side, a third of the memory of a list.
+        self.known: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """Pre-tokens of the text."""
@@ -121,15 +122,16 @@ class ByteBpe:
                 pass
         return self.split_any(text)
 
-    def _encode_new(self, words: list[str]) -> dict[str, list[int]]:
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
         """Ids of pre-tokens; one that is a token as a whole is that token."""
         data = [word.encode("utf-8", "replace") for word in words]
         merged = self.model.encode([_as_characters(x) for x in data], num_threads=1)
         return {
-            word: [self.ranks[x]] if x in self.ranks else ids for word, x, ids in zip(words, data, merged)
+            word: array("i", [self.ranks[x]] if x in self.ranks else ids).tobytes()
+            for word, x, ids in zip(words, data, merged)
         }
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each whole text; new pre-tokens of all texts are merged together."""
         split = [self.split(text) for text in texts]
         parts = [list(map(self.known.get, words)) for words in split]
@@ -143,11 +145,11 @@ class ByteBpe:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             self.known.update((word, ids) for word, ids in found.items() if len(word) <= REMEMBERED_LETTERS)
-        return [list(chain.from_iterable(ids)) for ids in parts]
+        return [np.frombuffer(b"".join(ids), np.int32) for ids in parts]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of the whole text."""
-        return self.encode_all([text])[0]
+        return self.encode_all([text])[0].tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -159,10 +161,10 @@ class ByteBpe:
         return pc.binary_join(pa.ListArray.from_arrays(ends, self.pieces.take(ids.flatten())), b"")
 
 
-def _id_lists(ids: list[list[int]]) -> pa.ListArray:
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
     """Lists of ids as one Arrow column."""
     ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-    return pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1])))
+    return pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
 
 
 @lru_cache(maxsize=2)

@@ -34,17 +34,14 @@ def words(text: str | None) -> list[str]:
     return _WORDS((text or "").lower())
 
 
-def shingles(found: list[str], size: int) -> set[tuple[str, ...]]:
-    """Distinct runs of ``size`` words; all words as one run if there are fewer."""
-    if len(found) < size:
-        return {tuple(found)} if found else set()
-    return set(zip(*(found[k:] for k in range(size))))
+def shingles(found: list[str], width: int) -> set[tuple[str, ...]]:
+    """Distinct runs of ``width`` words."""
+    return set(zip(*(found[k:] for k in range(width))))
 
 
-def shingle_hashes(found: list[str], size: int) -> np.ndarray:
-    """One signed 64-bit hash per distinct shingle, in ascending order."""
-    width = min(size, len(found))
-    if not width:
+def shingle_hashes(found: list[str], width: int) -> np.ndarray:
+    """One signed 64-bit hash per distinct run of ``width`` words, in ascending order."""
+    if not 0 < width <= len(found):
         return np.empty(0, np.int64)
     digest = xxhash.xxh64_intdigest
     hashed = np.fromiter((digest(word) for word in found), np.uint64, len(found))
@@ -75,8 +72,8 @@ def find_contained(
 
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``item_shingles`` and ``containment``.  Case and punctuation don't count.
-    An item of fewer than ``shingle_words`` words is found only in a document
-    with exactly its words.  Null, empty and wordless texts match nothing, and
+    An item of fewer than ``shingle_words`` words is one run of words and found
+    wherever a document has it.  Null, empty and wordless texts match nothing, and
     neither do documents without an id.  Repeated rows count once.  Other
     columns are ignored.
     """
@@ -85,29 +82,54 @@ def find_contained(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")
     ).where("doc_id is not null and text is not null")
 
+    wanted_items = (
+        items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("item_text"))
+        .where("item_text is not null")
+        .distinct()
+    )
+
+    def measure_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            widths = {min(shingle_words, len(words(text))) for text in batch.column(0).to_pylist()}
+            yield pa.record_batch([pa.array(widths, pa.int32())], names=["width"])
+
+    # The few widths that occur among the items, ``shingle_words`` at most.
+    measured = wanted_items.select("item_text").mapInArrow(measure_items, "width int").where("width > 0").distinct()
+    widths = sorted(row["width"] for row in measured.collect())
+
     def hash_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 200):
                 part = batch.slice(at, 200)
-                found = [shingle_hashes(words(text), shingle_words) for text in part.column(1).to_pylist()]
+                found = [
+                    np.concatenate([np.empty(0, np.int64), *(shingle_hashes(own, width) for width in widths)])
+                    for own in map(words, part.column(1).to_pylist())
+                ]
                 yield pa.record_batch([part.column(0), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "hashes"])
 
     def sketch_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_hashes(words(text), shingle_words) for text in batch.column(1).to_pylist()]
+            found = [shingle_hashes(own, min(shingle_words, len(own))) for own in map(words, batch.column(1).to_pylist())]
             # Ascending signed order is as good an order of the hashes as any.
             kept = [x[: sketch_width(len(x), threshold)] if len(x) else x for x in found]
             yield pa.record_batch([*batch.columns, pa.array(kept, pa.list_(pa.int64()))], names=["item_id", "item_text", "hashes"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_shingles = lru_cache(10_000)(lambda text: shingles(words(text), shingle_words))
+        @lru_cache(10_000)
+        def item_shingles(text: str) -> tuple[int, set]:
+            own = words(text)
+            width = min(shingle_words, len(own))
+            return width, shingles(own, width)
+
         for batch in batches:
             out = []
             for row in batch.select(["doc_id", "text", "found"]).to_pylist():
-                inside = shingles(words(row["text"]), shingle_words)
+                own, inside = words(row["text"]), {}
                 for item in row["found"]:
-                    wanted = item_shingles(item["item_text"])
-                    out.append((row["doc_id"], item["item_id"], len(wanted), len(wanted & inside) / len(wanted)))
+                    width, wanted = item_shingles(item["item_text"])
+                    if width not in inside:
+                        inside[width] = shingles(own, width)
+                    out.append((row["doc_id"], item["item_id"], len(wanted), len(wanted & inside[width]) / len(wanted)))
             columns = list(zip(*out)) or [[], [], [], []]
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.float64())
             yield pa.record_batch(
@@ -116,10 +138,7 @@ def find_contained(
             )
 
     sketches = (
-        items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).cast("string").alias("item_text"))
-        .where("item_text is not null")
-        .distinct()
-        .mapInArrow(sketch_items, "item_id long, item_text string, hashes array<long>")
+        wanted_items.mapInArrow(sketch_items, "item_id long, item_text string, hashes array<long>")
         .select("item_id", "item_text", F.explode("hashes").alias("hash"))
     )
     candidates = (

@@ -11,13 +11,15 @@ all have it; a host with fewer other pages gives too little evidence.  The marku
 adverts and readers' comments.
 
 Pages of a host with the same lines count as one page, so copies are never
-compared with each other and all lose the same lines.
+compared with each other and all lose the same lines.  Neither are near copies,
+which share most of their main text: what versions of one article have in common is
+the article.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -57,6 +59,10 @@ ENDED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"t
 
 #: Pages that must all have a line before it goes from a marked part.
 WITNESSES = 4
+#: Share of the longer main text from which two pages are near copies.
+NEAR_COPY = 0.8
+#: Pairs of lines that are aligned at once, one bit each.
+ALIGNED_BITS = 1 << 28
 
 
 class Line(NamedTuple):
@@ -144,51 +150,91 @@ def page_lines(html: str | None) -> list[Line]:
     return parser.lines
 
 
-def common_lines(a: list, b: list) -> list[int]:
-    """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``.
-
-    Works on one bit per line of ``a``, for each line of ``b``.
-    """
-    inside = set(b)
-    at = [k for k, line in enumerate(a) if line in inside]
+def _rows(a: list, b: list) -> Iterator[int]:
+    """A number for no line and each line of ``b``: a bit per line of ``a``, clear where a common subsequence grows."""
     where: dict = {}
-    for bit, k in enumerate(at):
-        where[a[k]] = where.get(a[k], 0) | 1 << bit
-    full = (1 << len(at)) - 1
-    rows, row = [], full
+    for bit, line in enumerate(a):
+        where[line] = where.get(line, 0) | 1 << bit
+    full = row = (1 << len(a)) - 1
+    yield row
     for line in b:
-        if line in where:
-            match = row & where[line]
-            row = ((row + match) | (row - match)) & full
-            rows.append(row)
-    found, col, k = [], len(at), len(rows)
+        match = row & where.get(line, 0)
+        row = ((row + match) | (row - match)) & full
+        yield row
+
+
+def _lengths(a: list, b: list) -> np.ndarray:
+    """Lengths of the longest common subsequences of ``b`` and each beginning of ``a``."""
+    (last,) = deque(_rows(a, b), maxlen=1)
+    bits = np.unpackbits(np.frombuffer(last.to_bytes(len(a) // 8 + 1, "little"), np.uint8), bitorder="little")
+    return np.concatenate([[0], np.cumsum(1 - bits[: len(a)].astype(np.int64))])
+
+
+def _common(a: list, b: list) -> list[int]:
+    if not a or not b:
+        return []
+    if len(a) * len(b) > ALIGNED_BITS and len(b) > 1:
+        # Split where the subsequences of both halves of ``b`` are longest together.
+        half = len(b) // 2
+        cut = int(np.argmax(_lengths(a, b[:half]) + _lengths(a[::-1], b[half:][::-1])[::-1]))
+        return _common(a[:cut], b[:half]) + [cut + k for k in _common(a[cut:], b[half:])]
+    rows = list(_rows(a, b))
+    found, col, k = [], len(a), len(b)
     while col and k:
-        if rows[k - 1] >> (col - 1) & 1:
+        if rows[k] >> (col - 1) & 1:
             col -= 1
         else:
             k -= 1
-            if not k or rows[k - 1] >> (col - 1) & 1:
+            if rows[k] >> (col - 1) & 1:
                 col -= 1
-                found.append(at[col])
+                found.append(col)
     return found[::-1]
 
 
+def common_lines(a: list, b: list) -> list[int]:
+    """Positions in ``a`` of a longest common subsequence of ``a`` and ``b``.
+
+    Equal beginnings and ends are matched as they are.  The rest takes one bit per
+    pair of lines, or is split first if that is too much.
+    """
+    least = min(len(a), len(b))
+    start = next((k for k in range(least) if a[k] != b[k]), least)
+    end = next((k for k in range(least - start) if a[-1 - k] != b[-1 - k]), least - start)
+    inside, own = set(b[start : len(b) - end]), a[start : len(a) - end]
+    at = [start + k for k, line in enumerate(own) if line in inside]
+    lines = set(own)
+    middle = _common([a[k] for k in at], [line for line in b[start : len(b) - end] if line in lines])
+    return [*range(start), *(at[k] for k in middle), *range(len(a) - end, len(a))]
+
+
 def _shared_prefix(a: str, b: str) -> int:
     return next((k for k, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def _weights(lines: list[Line]) -> bytes:
+    """Length of each line of the main text, as far as the markup tells; 0 for others."""
+    inside = [line for line in lines if line.marked and not line.left_out]
+    counted = {id(line) for line in inside} if inside else {id(line) for line in lines if not line.left_out}
+    return np.array([min(len(line.text), 65_535) * (id(line) in counted) for line in lines], "<u2").tobytes()
+
+
 def _shared_lines(own: dict, others: list[dict]) -> tuple[list[int], list[int]]:
-    """Positions of the lines that the nearest page of the host has too, and of those that all near ones have."""
+    """Positions of the lines that the nearest page of the host has too, and of those that all near ones have.
+
+    Near copies of the page are passed over.
+    """
     near = [other for other in others if other["host"] == own["host"]]
     near.sort(key=lambda x: (-_shared_prefix(x["path"], own["path"]), abs(x["rank"] - own["rank"]), x["rank"]))
-    if not near:
-        return [], []
-    once = common_lines(own["lines"], near[0]["lines"])
-    everywhere = set(once) if len(near) >= WITNESSES else set()
-    for other in near[1:WITNESSES]:
-        if everywhere:
-            everywhere.intersection_update(common_lines(own["lines"], other["lines"]))
-    return once, sorted(everywhere)
+    weights = np.frombuffer(own["weights"], "<u2").astype(np.int64)
+    shared = []
+    for other in near:
+        common = common_lines(own["lines"], other["lines"])
+        longer = max(weights.sum(), np.frombuffer(other["weights"], "<u2").sum(dtype=np.int64))
+        if not longer or weights[common].sum() < NEAR_COPY * longer:
+            shared.append(common)
+        if len(shared) == WITNESSES:
+            return shared[0], sorted(set(shared[0]).intersection(*shared[1:]))
+    return (shared[0] if shared else []), []
 
 
 def extract_text(
@@ -199,9 +245,9 @@ def extract_text(
     Character references are decoded and white space inside a block becomes one
     space.  A null page is empty.  A page keeps the lines that the markup allows
     and its partner doesn't have, and inside a marked article or main part also
-    those that one of its four nearest pages lacks.  With nothing but copies on its host, it
-    keeps what the markup allows.  Repeated rows give repeated results.
-    Aligning takes one bit per pair of lines of two pages.
+    those that one of its four nearest pages lacks.  Copies and near copies are never
+    partners.  With nothing else near it on its host, a page keeps what the markup
+    allows.  Repeated rows give repeated results.
     """
     ensure_checkpoint_dir(pages.sparkSession)
     rows = pages.select(
@@ -217,15 +263,17 @@ def extract_text(
         for batch in batches:
             for start in range(0, len(batch), 200):
                 part = batch.slice(start, 200)
+                found = [page_lines(html) for html in part.column("html").to_pylist()]
                 hashes = [
-                    np.array([xxhash.xxh64_intdigest(line.text) for line in page_lines(html)], np.uint64).view(np.int64)
-                    for html in part.column("html").to_pylist()
+                    np.array([xxhash.xxh64_intdigest(line.text) for line in lines], np.uint64).view(np.int64)
+                    for lines in found
                 ]
                 digests = [xxhash.xxh3_128_digest(lines.tobytes()) for lines in hashes]
                 yield pa.record_batch(
                     [part.column("key"), part.column("host"), part.column("path")]
-                    + [pa.array(digests, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
-                    names=["key", "host", "path", "digest", "lines"],
+                    + [pa.array(digests, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))]
+                    + [pa.array(map(_weights, found), pa.binary())],
+                    names=["key", "host", "path", "digest", "lines", "weights"],
                 )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,15 +311,17 @@ def extract_text(
         "html",
     )
     hashed = located.mapInArrow(
-        hash_lines, "key long, host string, path string, digest binary, lines array<long>"
+        hash_lines, "key long, host string, path string, digest binary, lines array<long>, weights binary"
     ).checkpoint()
-    distinct = hashed.groupBy("host", "digest").agg(F.min("path").alias("path"), F.first("lines").alias("lines"))
+    distinct = hashed.groupBy("host", "digest").agg(
+        F.min("path").alias("path"), F.first("lines").alias("lines"), F.min("weights").alias("weights")
+    )
     ranked = with_rank(distinct, "host", "path", "digest")
     # Pages at the end of a host find all their witnesses on one side.
     shared = (
         ranked.select(
             F.explode(F.sequence(F.col("rank") - WITNESSES, F.col("rank") + WITNESSES)).alias("at"),
-            F.struct("rank", "host", "path", "digest", "lines").alias("page"),
+            F.struct("rank", "host", "path", "digest", "lines", "weights").alias("page"),
         )
         .groupBy("at")
         .agg(F.collect_list("page").alias("pages"))

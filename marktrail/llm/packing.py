@@ -197,8 +197,7 @@ def pack_texts(
             for at in range(0, len(batch), bpe.TEXTS_AT_ONCE):
                 part = batch.slice(at, bpe.TEXTS_AT_ONCE)
                 encoded = own.encode_all([text or "" for text in part.column(1).to_pylist()])
-                for doc, ids in zip(part.column(0).to_pylist(), encoded):
-                    yield doc, np.array(ids, np.int32)
+                yield from zip(part.column(0).to_pylist(), encoded)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder()

@@ -85,11 +85,16 @@ def shard_size(records: int) -> int:
     return min(max(records // SHARDS, least), most)
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder; ``s3a``, Spark's name for S3, is also accepted."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", folder))
+
+
 class _ShardWriter:
     """Writes one shard's files and remembers what each of them holds."""
 
     def __init__(self, folder: str, shard: int, file_bytes: int):
-        self.store, self.folder = fs.FileSystem.from_uri(folder)
+        self.store, self.folder = _store(folder)
         self.shard, self.file_bytes = shard, file_bytes
         self.finished: list[tuple[str, int, int, str]] = []
         self.sink = None
@@ -144,7 +149,7 @@ def write_archive(
     a response.  Rows that repeat the largest id are all responses.
     """
     spark = pages.sparkSession
-    store, path = fs.FileSystem.from_uri(folder)
+    store, path = _store(folder)
     store.create_dir(path, recursive=True)
     rows = pages.select(
         F.col(id_col).cast("long").alias("page_id"),
@@ -245,7 +250,7 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = _store(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 with store.open_input_stream(f"{path}/{name}", compression=None) as raw, gzip.open(raw) as source:
@@ -258,4 +263,5 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(held, schema)
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.select("file").repartition("file").mapInArrow(read, _RECORDS)
+    # A stated number of tasks is kept, however small the list of names is.
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(read, _RECORDS)

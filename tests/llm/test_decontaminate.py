@@ -8,8 +8,9 @@ def by_all_pairs(docs, items, threshold=0.8):
     found = set()
     for doc_id, text in docs:
         for item_id, item in items:
-            wanted = shingles(words(item), 5)
-            share = len(wanted & shingles(words(text), 5)) / len(wanted) if wanted else 0
+            width = min(5, len(words(item)))
+            wanted = shingles(words(item), width) if width else set()
+            share = len(wanted & shingles(words(text), width)) / len(wanted) if wanted else 0
             if share >= threshold and text is not None and doc_id is not None:
                 found.add((doc_id, item_id, len(wanted), share))
     return found
@@ -25,6 +26,9 @@ def test_finds_what_comparing_all_pairs_finds(spark):
         for _ in range(draw.choice([0, 0, 1, 1, 2])):
             changed[draw.randrange(len(changed))] = "other"
         docs.append((k, f"{prose(k, 2000)}\n{', '.join(changed)} {prose(k + 1, 300)}"))
+    # Short items inside long texts, and words of them that aren't together.
+    items += [(60, "alphaly"), (61, "France is Paris."), (62, "one two three four")]
+    docs += [(300, prose(7, 900) + " France, is PARIS " + prose(8, 900)), (301, "France is not Paris; one two three, four")]
     docs += [docs[-1], (200, items[-1][1])]
     table = spark.createDataFrame(items, "item_id long, text string")
     found = find_contained(documents(spark, docs), table).collect()

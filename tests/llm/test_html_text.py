@@ -2,6 +2,7 @@ import html
 import random
 import re
 
+from marktrail.llm import html_text
 from marktrail.llm.html_text import common_lines, extract_text, page_lines
 from marktrail.llm.jobs import page_texts
 
@@ -30,6 +31,16 @@ def test_common_lines_are_a_longest_common_subsequence():
         assert all(a[k] in left for k in found)
 
 
+def test_large_alignments_are_split(monkeypatch):
+    draw = random.Random(4)
+    monkeypatch.setattr(html_text, "ALIGNED_BITS", 9)
+    for _ in range(300):
+        a, b = ([draw.choice("abcdef") for _ in range(draw.randrange(30))] for _ in range(2))
+        found = common_lines(a, b)
+        left = iter(b)
+        assert len(found) == longest(a, b) and all(a[k] in left for k in found)
+
+
 def text_of(page):
     return " ".join(line.text for line in page_lines(page) if not line.left_out)
 
@@ -97,6 +108,26 @@ def test_differencing_decides_inside_and_outside_marked_parts(spark):
     }
 
 
+def test_versions_of_one_article_keep_it(spark):
+    story = "".join(f"<p>Sentence {k} of a story that is told in several versions.</p>" for k in range(9))
+
+    def page(text, marked):
+        return f"<div>Menu</div>{'<article>' * marked}{text}{'</article>' * marked}<div>Bottom</div>"
+
+    rows = []
+    for host, marked in (("a", True), ("b", False)):
+        rows += [(f"http://{host}.example/{k}", page(f"<p>Updated {k} minutes ago</p>{story}", marked)) for k in range(6)]
+        rows += [(f"http://{host}.example/{k}", page(f"<p>Another story, number {k}</p>", marked)) for k in (6, 7, 8)]
+    table = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], SCHEMA)
+    found = {row["page_id"]: row["text"] for row in extract_text(table).collect()}
+    told = " ".join(re.findall("<p>(.*?)</p>", story))
+    for k in range(6):
+        for first in (0, 9):
+            assert f"Updated {k} minutes ago {told}" in found[first + k]
+    # Menus go wherever another story is near.
+    assert [k for k, text in found.items() if "Menu" in text] == [k for k in found if k % 9 < 2]
+
+
 def test_copies_all_lose_the_same_lines(spark):
     def page(story):
         return f"<div>Menu</div><div>{story}</div><div>Bottom</div>"
