@@ -21,6 +21,7 @@ from __future__ import annotations
 import re
 from collections import Counter, deque
 from collections.abc import Iterator
+from functools import reduce
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -152,13 +153,15 @@ def page_lines(html: str | None) -> list[Line]:
 
 def _rows(a: list, b: list) -> Iterator[int]:
     """A number for no line and each line of ``b``: a bit per line of ``a``, clear where a common subsequence grows."""
-    where: dict = {}
+    places: dict = {}
     for bit, line in enumerate(a):
-        where[line] = where.get(line, 0) | 1 << bit
+        places.setdefault(line, []).append(bit)
+    # Only frequent lines keep their bits ready, since each takes as much memory as a row.
+    ready = {line: reduce(lambda bits, bit: bits | 1 << bit, own, 0) for line, own in places.items() if len(own) > 8}
     full = row = (1 << len(a)) - 1
     yield row
     for line in b:
-        match = row & where.get(line, 0)
+        match = row & (ready[line] if line in ready else sum(1 << bit for bit in places.get(line, ())))
         row = ((row + match) | (row - match)) & full
         yield row
 
