@@ -7,20 +7,36 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Rows below which a per-group table (one row per search and day, say) is
-# broadcast explicitly; above it the planner's own size-driven choice, with
+# Rows and bytes up to which a per-group table (one row per search and day, say)
+# is broadcast explicitly; above them the planner's own size-driven choice, with
 # adaptive skew splitting, applies.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 128 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows.
+def _column_bytes(field: T.StructField):
+    """About how much memory a column's value takes in a broadcast table."""
+    column = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+        return 8 + F.coalesce(F.octet_length(column), F.lit(0))
+    if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+        return 8 + F.coalesce(F.octet_length(F.to_json(F.struct(column))), F.lit(0))
+    return F.lit(8)
 
-    ``df`` should be cheap to count (a checkpointed or stored table): the
-    count is the size check that makes the broadcast safe.
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES
+) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes.
+
+    ``df`` should be cheap to read (a checkpointed or stored table): measuring
+    it is the size check that makes the broadcast safe.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = sum((_column_bytes(field) for field in df.schema.fields), F.lit(16))
+    rows, total = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and total <= max_bytes else df
 
 
 @contextmanager

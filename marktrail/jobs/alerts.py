@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marktrail.operators import alerts
+from marktrail.jobs.cleaning import storable_listings
+from marktrail.operators import alert_causes, alerts
 from marktrail.plans.alerting import read_alerts, store_alerts
 from marktrail.session import fresh_dir
 from marktrail.sources.tables import Tables
@@ -66,3 +67,8 @@ def suggest_alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rule: the threshold at which only unusual movements of the history raise an alert."""
     t = Tables(spark, tables_dir)
     return alerts.suggest_thresholds(t.price_analysis(), t.alert_rules())
+
+
+def explain_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price alerts over the archived listings, split into price changes and a changed mix of offers."""
+    return alert_causes.explain_alerts(storable_listings(spark, tables_dir), Tables(spark, tables_dir).alert_rules())
