@@ -154,13 +154,15 @@ def main(argv: list[str] | None = None) -> None:
         day = _date(args.day)
         found = _snapshots(spark, args.snapshots, args.daily_files).where(F.col("search_date") == F.lit(day))
         replace_dates(clean_snapshots(found, args.shipping_threshold), products, _date(args.load_date), [day])
+        outputs = _outputs(args.outputs)
         restate_statistics(
             products,
             prices,
             _config_or_table(spark, args.rules, "alert_rules"),
-            _outputs(args.outputs).alerts,
+            outputs.alerts,
             _date(args.load_date),
             [day],
+            outputs.digest,
         )
     elif args.command == "ingest-snapshots":
         products, _ = _histories(spark, args.warehouse)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marktrail.functions.columns import keyword_pattern, needs_one_by_one
+from marktrail.functions.joins import broadcast_if_small
 from marktrail.schemas import LISTING_FIELDS
+from marktrail.session import ensure_checkpoint_dir
 
 SNAPSHOT_KEYS = ["search_date", "search_id"]
 CONTEXT = ["search_terms", "keywords", "category", "name"]
@@ -15,11 +17,24 @@ CONTEXT = ["search_terms", "keywords", "category", "name"]
 def distinct_snapshots(snapshots: DataFrame) -> DataFrame:
     """Drop snapshot rows stored twice, keeping differing rows of one search and day.
 
-    Copies are combined map-side before the shuffle, which is keyed by the
-    whole row: however many copies of one snapshot exist, at most one per
-    input task moves, and the distinct rows spread evenly over the tasks.
+    Searches and days stored more than once are found from these two columns
+    alone.  Only their rows are shuffled whole, after copies were combined
+    map-side; all others stay in the task that reads them.
     """
-    return snapshots.dropDuplicates()
+    ensure_checkpoint_dir(snapshots.sparkSession)
+    again = (
+        snapshots.groupBy(*[F.col(key).alias(f"_{key}") for key in SNAPSHOT_KEYS])
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where("_rows > 1")
+        .drop("_rows")
+        .checkpoint()
+    )
+    if again.isEmpty():
+        return snapshots
+    again = broadcast_if_small(again)
+    same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in SNAPSHOT_KEYS]
+    repeated = snapshots.join(again, same, "left_semi").dropDuplicates()
+    return snapshots.join(again, same, "left_anti").unionByName(repeated)
 
 
 def explode_listings(snapshots: DataFrame, outer: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Storing a day's alerts so a rerun replaces them and a quiet day is recorded."""
+"""Storing a day's alerts and its message so a rerun replaces them and a quiet day is recorded."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marktrail import schemas
 from marktrail.sources.tables import read_if_present
 
+DIGEST = "search_date date, alert_count long, subject string, body string"
+
 
 def store_alerts(alerts: DataFrame, path: str, days: Sequence) -> None:
     """Write the alerts of ``days`` partitioned by date, replacing only those days.
@@ -43,3 +45,20 @@ def evaluated_days(spark: SparkSession, path: str) -> DataFrame:
     """Days whose alerts are stored, with their alert count (0 for quiet days)."""
     df = read_if_present(spark, path, schemas.ALERTS)
     return df.groupBy("search_date").agg(F.count("rule_id").alias("alerts"))
+
+
+def write_digest(digest: DataFrame, path: str, days: Sequence) -> None:
+    """Replace the digests of ``days``; a day without alerts gets a row without a message."""
+    quiet = digest.sparkSession.createDataFrame([(day,) for day in days], "search_date date")
+    (
+        quiet.join(digest, "search_date", "left")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("search_date")
+        .parquet(path)
+    )
+
+
+def read_digest(spark: SparkSession, path: str) -> DataFrame:
+    """Stored digests of the days that have alerts."""
+    return read_if_present(spark, path, DIGEST).where(F.col("alert_count").isNotNull())

@@ -16,7 +16,6 @@ by one, and a rerun after a failure only does the dates still missing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +23,9 @@ from pyspark.sql import functions as F
 
 from marktrail.operators import alerts as alert_ops
 from marktrail.operators import cleaning, pages
-from marktrail.plans.alerting import evaluated_days, read_alerts, store_alerts
-from marktrail.plans.loading import HistoryTable, append_new_dates, load_price_analysis
+from marktrail.plans.alerting import evaluated_days, read_alerts, store_alerts, write_digest
+from marktrail.plans.loading import HistoryTable, load_price_analysis, load_snapshots
 from marktrail.sources import files
-from marktrail.sources.tables import read_if_present
-
-DIGEST = "search_date date, alert_count long, subject string, body string"
 
 
 @dataclass
@@ -58,13 +54,12 @@ def run_daily(
     snapshot = pages.pages_to_snapshot(day_pages, watchlist, [day])
     files.write_snapshot(snapshot, outputs.snapshots)
     saved = files.read_snapshot(spark, outputs.snapshots).where(F.col("search_date") == F.lit(day))
-    cleaned = cleaning.clean_snapshots(saved, shipping_threshold)
-    append_new_dates(cleaned, products, load_date)
+    load_snapshots(saved, products, load_date, shipping_threshold)
     load_price_analysis(products, stats_table, load_date, only_dates=[day])
     raised = alert_ops.evaluate_alerts(stats_table.read(), rules, day)
     store_alerts(raised, outputs.alerts, [day])
     stored = read_alerts(spark, outputs.alerts).where(F.col("search_date") == F.lit(day))
-    _write_digest(alert_ops.alert_digest(stored), outputs.digest, [day])
+    write_digest(alert_ops.alert_digest(stored), outputs.digest, [day])
     return stored
 
 
@@ -86,8 +81,7 @@ def backfill(
     that stopped halfway is finished by the next.
     """
     spark = snapshots.sparkSession
-    missing = snapshots.where(~F.col("search_date").isin(products.date_list()))
-    append_new_dates(cleaning.clean_snapshots(missing, shipping_threshold), products, load_date)
+    load_snapshots(snapshots, products, load_date, shipping_threshold)
     load_price_analysis(products, stats_table, load_date)
     evaluated = {row["search_date"] for row in evaluated_days(spark, outputs.alerts).collect()}
     new_days = sorted(set(stats_table.published()) - evaluated)
@@ -96,23 +90,6 @@ def backfill(
     history = alert_ops.score_rules(stats_table.read(), rules, min(new_days), max(new_days))
     raised = alert_ops.fires(history.where(F.col("search_date").isin(new_days))).checkpoint()
     # The digest comes first: once a day's alerts are stored, no later run returns to it.
-    _write_digest(alert_ops.alert_digest(raised), outputs.digest, new_days)
+    write_digest(alert_ops.alert_digest(raised), outputs.digest, new_days)
     store_alerts(raised, outputs.alerts, new_days)
     return read_alerts(spark, outputs.alerts).where(F.col("search_date").isin(new_days))
-
-
-def _write_digest(digest: DataFrame, path: str, days: Sequence[dt.date]) -> None:
-    """Replace the digests of ``days``; a day without alerts gets a row without a message."""
-    quiet = digest.sparkSession.createDataFrame([(day,) for day in days], "search_date date")
-    (
-        quiet.join(digest, "search_date", "left")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("search_date")
-        .parquet(path)
-    )
-
-
-def read_digest(spark: SparkSession, path: str) -> DataFrame:
-    """Stored digests of the days that have alerts."""
-    return read_if_present(spark, path, DIGEST).where(F.col("alert_count").isNotNull())

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marktrail import schemas
+from marktrail.sources.json_arrays import read_elements
 
 WATCHLIST_ENTRY = T.StructType(
     [
@@ -108,17 +109,16 @@ def read_dated_snapshot_arrays(spark: SparkSession, path: str) -> DataFrame:
     the array.  A file that isn't such an array is an error, not an empty day.
     """
     entry = T.StructType([f for f in schemas.SNAPSHOT_ENTRY.fields if f.name not in ("search_date", "search_id")])
-    return _dated_entries(spark, path, entry, F.posexplode).select(
-        "search_date", F.col("_pos").cast("long").alias("search_id"), "_e.*"
+    return _dated_entries(spark, path, entry).where("_pos IS NOT NULL").select(
+        "search_date", F.col("_pos").alias("search_id"), "_e.*"
     )
 
 
-def _dated_entries(spark: SparkSession, path: str, entry: T.StructType, explode) -> DataFrame:
-    text = spark.read.text(path, wholetext=True).select("value", F.col("_metadata.file_name").alias("_file"))
-    entries = F.from_json("value", T.ArrayType(entry), {"mode": "FAILFAST"})
-    return text.select(
-        F.to_date(F.substring("_file", 1, 10), "yyyy-MM-dd").alias("search_date"),
-        explode(entries).alias("_pos", "_e"),
+def _dated_entries(spark: SparkSession, path: str, entry: T.StructType) -> DataFrame:
+    return read_elements(spark, path).select(
+        F.to_date(F.substring(F.substring_index("file", "/", -1), 1, 10), "yyyy-MM-dd").alias("search_date"),
+        F.col("position").alias("_pos"),
+        F.from_json("element", entry, {"mode": "FAILFAST"}).alias("_e"),
     )
 
 
@@ -129,8 +129,8 @@ def import_archive(spark: SparkSession, archive: str, path: str) -> None:
     it too replaces what an earlier import stored.
     """
     entry = T.StructType([f for f in schemas.ARCHIVED_ENTRY.fields if f.name not in ("search_date", "position")])
-    entries = _dated_entries(spark, archive, entry, F.posexplode_outer)
-    write_snapshot(entries.select("search_date", F.col("_pos").alias("position"), "_e.*"), path)
+    entries = _dated_entries(spark, archive, entry)
+    write_snapshot(entries.select("search_date", F.col("_pos").cast("int").alias("position"), "_e.*"), path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
