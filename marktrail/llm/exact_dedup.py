@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marktrail.functions.joins import broadcast_if_small
 from marktrail.session import ensure_checkpoint_dir
 
 DEFAULT_BLOCK_BYTES = 8192
@@ -138,13 +139,18 @@ def exact_duplicates(
     found = rows.join(
         known, F.col("id").eqNullSafe(F.col("known_id")) & (F.col("version") == F.col("known"))
     ).select("id", "text_sha256", "level", "name").checkpoint()
-    groups = found.groupBy("level", "name").agg(
-        F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+    groups = (
+        found.groupBy("level", "name")
+        .agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("rows"))
+        .where("rows > 1")
+        .checkpoint()
     )
-    return found.join(groups, ["level", "name"]).select(
+    keep_id = F.coalesce("least", "id")
+    # A group too large for one task is split while the join is the last step, as it is here.
+    return found.join(broadcast_if_small(groups), ["level", "name"], "left").select(
         F.col("id").alias("doc_id"),
-        "keep_id",
-        "group_size",
-        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        keep_id.alias("keep_id"),
+        F.coalesce("rows", F.lit(1)).cast("long").alias("group_size"),
+        F.col("id").eqNullSafe(keep_id).alias("kept"),
         "text_sha256",
-    )
+    ).checkpoint()

@@ -76,23 +76,50 @@ def suffix_automaton(text: str) -> list[dict[str, int]]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One parsing table for all languages.
+    """The transitions of all automata in one table without empty rows.
 
-    An entry holds, for a state and a symbol, twice the offset of the next
-    state's row, plus one where a new phrase begins.
+    A state's transition by a symbol lies at the state's base plus the symbol,
+    if that slot names the state as its owner.  Rows overlap, so the table grows
+    with the transitions, whatever the size of the alphabet.  Where no match
+    goes on, a new phrase begins in the state that ``first`` names.
     """
 
     languages: list[str]
-    starts: np.ndarray
     weights: np.ndarray
     alphabet: np.ndarray
-    table: np.ndarray
+    first: np.ndarray
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
 
     @property
     def width(self) -> int:
+        """Number of symbols: the alphabet, one for other characters and one past the end of a text."""
         return len(self.alphabet) + 2
 
 
+def _overlap(rows: list[list[int]], width: int) -> tuple[list[int], int]:
+    """A base for each row of sorted symbols so that no two rows share a slot, and the number of slots."""
+    bases, used = [0] * len(rows), bytearray(4 * width)
+    several = sorted((k for k, row in enumerate(rows) if len(row) > 1), key=lambda k: -len(rows[k]))
+    # Rows with a single symbol come last and fill the gaps.
+    for group in several, [k for k, row in enumerate(rows) if len(row) == 1]:
+        at = width
+        for k in group:
+            while True:
+                if len(used) - at < 3 * width:
+                    used += bytearray(len(used))
+                at = used.find(0, at)
+                start = at - rows[k][0]
+                if not any(used[start + symbol] for symbol in rows[k]):
+                    break
+                at += 1
+            for symbol in rows[k]:
+                used[start + symbol] = 1
+            bases[k] = start
+    return bases, len(used)
+
+
 def build_model(samples: dict[str, str]) -> LanguageModel:
     """Index one sample text per language; texts without letters are left out."""
     texts = {lang: "".join(map(chr, _letters(text).tolist())) for lang, text in sorted(samples.items())}
@@ -100,45 +127,44 @@ def build_model(samples: dict[str, str]) -> LanguageModel:
     alphabet = sorted(set("".join(texts.values())))
     width = len(alphabet) + 2
     symbol = {char: k for k, char in enumerate(alphabet)}
-    tables, starts, offset = [], [], 0
-    for text in texts.values():
-        moves = suffix_automaton(text)
-        rows = offset + np.arange(len(moves), dtype=np.int64) * width
-        table = np.empty((len(moves), width), np.int64)
-        # No match goes on: the phrase ends and the next begins with this character.
-        table[:] = 2 * offset + 1
+    first = np.zeros((len(texts), width), np.int32)
+    rows: list[list[int]] = []
+    owners, symbols, targets = [], [], []
+    for row, text in zip(first, texts.values()):
+        start, moves = len(rows), suffix_automaton(text)
+        row[:] = start
         for char, state in moves[0].items():
-            table[:, symbol[char]] = 2 * rows[state] + 1
-        for state, onward in enumerate(moves[1:], 1):
+            row[symbol[char]] = start + state
+        rows.append([])
+        for state, onward in enumerate(moves[1:], start + 1):
+            rows.append(sorted(symbol[char] for char in onward))
             for char, target in onward.items():
-                table[state, symbol[char]] = 2 * rows[target]
-        table[:, -1] = 2 * rows
-        tables.append(table.ravel())
-        starts.append(offset)
-        offset += table.size
-    joined = np.concatenate(tables) if tables else np.empty(0, np.int64)
-    return LanguageModel(
-        list(texts),
-        np.array(starts, np.int64),
-        np.array([math.log2(len(text) + 1) for text in texts.values()]),
-        np.array([ord(char) for char in alphabet], np.uint32),
-        joined.astype(np.int32) if 2 * offset < 2**31 else joined,
-    )
+                owners.append(state)
+                symbols.append(symbol[char])
+                targets.append(start + target)
+    bases, slots = _overlap(rows, width)
+    base, owner, target = np.array(bases, np.int32), np.full(slots, -1, np.int32), np.zeros(slots, np.int32)
+    taken = base[owners] + np.array(symbols, np.int32) if owners else []
+    owner[taken], target[taken] = owners, targets
+    weights = np.array([math.log2(len(text) + 1) for text in texts.values()])
+    return LanguageModel(list(texts), weights, np.array([ord(char) for char in alphabet], np.uint32), first, base, owner, target)
 
 
 def _phrases(model: LanguageModel, pieces: list[np.ndarray]) -> np.ndarray:
     """Number of phrases of each piece in each language."""
     longest = max(map(len, pieces))
-    symbols = np.full((len(pieces), longest), model.width - 1, np.int64)
+    end = model.width - 1
+    symbols = np.full((len(pieces), longest), end, np.int64)
     for row, piece in zip(symbols, pieces):
         at = np.minimum(np.searchsorted(model.alphabet, piece), len(model.alphabet) - 1)
-        row[: len(piece)] = np.where(model.alphabet[at] == piece, at, model.width - 2)
-    states = np.repeat(model.starts[:, None], len(pieces), axis=1)
+        row[: len(piece)] = np.where(model.alphabet[at] == piece, at, end - 1)
+    states = np.repeat(model.first[:, end:], len(pieces), axis=1)
     counts = np.zeros(states.shape, np.int64)
     for column in np.ascontiguousarray(symbols.T):
-        moved = model.table[states + column]
-        counts += moved & 1
-        states = moved >> 1
+        slots = model.base[states] + column
+        goes_on = model.owner[slots] == states
+        states = np.where(goes_on, model.target[slots], model.first[:, column])
+        counts += ~goes_on & (column < end)
     return counts.T
 
 
@@ -184,7 +210,6 @@ def identify(model: LanguageModel, texts: list[str | None]) -> tuple[list[str],
 
 def learn(
     labelled: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
     documents: int = SAMPLE_DOCUMENTS,
@@ -192,16 +217,17 @@ def learn(
 ) -> LanguageModel:
     """Fit a model on at most ``documents`` texts and ``characters`` characters per language.
 
-    The sample is drawn by a hash of the id, so it doesn't depend on the order
-    of rows.  Rows without a label or text are ignored.
+    The sample is drawn by a hash of the text, so it doesn't depend on the order
+    of rows, and equal texts are drawn once.  Rows without a label or text are
+    ignored.
     """
-    rows = labelled.select(
-        F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
-    ).where("lang is not null and text is not null")
+    rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
+        "lang is not null and text is not null"
+    )
     spread = 1 << 30
-    draw = F.pmod(F.xxhash64("id"), F.lit(spread))
+    draw = F.pmod(F.xxhash64("text"), F.lit(spread))
     # A share of each language, a few times larger than needed, before the texts are read and sorted.
-    shares = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    shares = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.approx_count_distinct(draw).alias("n")).collect()}
     if not shares:
         return build_model({})
     limits = F.create_map(
@@ -211,6 +237,7 @@ def learn(
     chosen = (
         rows.withColumn("draw", draw)
         .where(F.col("draw") < limits[F.col("lang")])
+        .dropDuplicates(["lang", "draw", "text"])
         .withColumn("rank", F.row_number().over(first))
         .where(F.col("rank") <= documents)
         .select("lang", "rank", F.substring("text", 1, characters).alias("text"))
