@@ -5,12 +5,15 @@ import re
 
 import pytest
 
+from marktrail import schemas
 from marktrail.jobs import alerts as alert_jobs
 from marktrail.jobs import cleaning as cleaning_jobs
 from marktrail.jobs import pages as page_jobs
 from marktrail.jobs import stats as stats_jobs
 from marktrail.operators import alerts, cleaning, pages, snapshots
 from marktrail.sources.tables import Tables
+from tests.builders import page
+from tests.builders import pages as page_rows
 
 
 def plan_of(df) -> str:
@@ -69,6 +72,22 @@ def test_page_results_are_shuffled_once(spark, sf001):
     assert sum(bool(re.search(r"\bresults#", o)) for o in outputs) == 1
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Plans as they are for tables too large to broadcast."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
+def test_missing_pages_never_shuffle_results(spark, no_broadcast):
+    landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 0, 200, 50, 120), page(1, 50, 500, 0, 0)])
+    outputs = shuffle_outputs(pages.missing_pages(landed))
+    assert outputs and not any(re.search(r"\bresults#", o) for o in outputs)
+
+
 def test_snapshot_copies_combine_before_one_shuffle(spark, sf001):
     df = cleaning.row_filters(
         snapshots.explode_listings(snapshots.distinct_snapshots(Tables(spark, sf001).listing_snapshots()))
