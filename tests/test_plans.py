@@ -88,6 +88,11 @@ def test_missing_pages_never_shuffle_results(spark, no_broadcast):
     assert outputs and not any(re.search(r"\bresults#", o) for o in outputs)
 
 
+def test_page_metadata_never_shuffles_results(spark):
+    landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
+    assert not any(re.search(r"\bresults#", o) for o in shuffle_outputs(pages.page_metadata(landed)))
+
+
 def test_snapshot_copies_combine_before_one_shuffle(spark, sf001):
     df = cleaning.row_filters(
         snapshots.explode_listings(snapshots.distinct_snapshots(Tables(spark, sf001).listing_snapshots()))
