@@ -93,7 +93,7 @@ def test_page_metadata_never_shuffles_results(spark):
     assert not any(re.search(r"\bresults#", o) for o in shuffle_outputs(pages.page_metadata(landed)))
 
 
-@pytest.mark.parametrize("job", [pages.flatten_listings])
+@pytest.mark.parametrize("job", [pages.flatten_listings, pages.listing_attributes])
 def test_pages_fetched_once_stay_where_they_are_read(spark, job):
     landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
     assert shuffle_outputs(job(landed)) == []
