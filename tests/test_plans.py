@@ -99,6 +99,13 @@ def test_pages_fetched_once_stay_where_they_are_read(spark, job):
     assert shuffle_outputs(job(landed)) == []
 
 
+def test_joined_pages_carry_listing_fields_only(spark, no_broadcast):
+    landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
+    for job in (pages.assemble_results,):
+        outputs = shuffle_outputs(job(landed))
+        assert sum("listings#" in o for o in outputs) == 1 and not any(re.search(r"\bresults#", o) for o in outputs)
+
+
 def test_snapshot_copies_combine_before_one_shuffle(spark, sf001):
     df = cleaning.row_filters(
         snapshots.explode_listings(snapshots.distinct_snapshots(Tables(spark, sf001).listing_snapshots()))
