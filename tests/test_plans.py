@@ -101,7 +101,7 @@ def test_pages_fetched_once_stay_where_they_are_read(spark, job):
 
 def test_joined_pages_carry_listing_fields_only(spark, no_broadcast):
     landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
-    for job in (pages.assemble_results,):
+    for job in (pages.assemble_results, pages.duplicate_listings):
         outputs = shuffle_outputs(job(landed))
         assert sum("listings#" in o for o in outputs) == 1 and not any(re.search(r"\bresults#", o) for o in outputs)
 
