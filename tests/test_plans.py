@@ -106,6 +106,15 @@ def test_joined_pages_carry_listing_fields_only(spark, no_broadcast):
         assert sum("listings#" in o for o in outputs) == 1 and not any(re.search(r"\bresults#", o) for o in outputs)
 
 
+def test_raw_snapshots_gather_pages_once(spark, no_broadcast):
+    landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
+    watchlist = spark.createDataFrame([], schemas.WATCHLIST)
+    outputs = shuffle_outputs(pages.pages_to_snapshot(landed, watchlist))
+    assert not any(re.search(r"\bresults#", o) for o in outputs)
+    # The partly aggregated pages are the only wide column.
+    assert sum("buf#" in o for o in outputs) == 1
+
+
 def test_snapshot_copies_combine_before_one_shuffle(spark, sf001):
     df = cleaning.row_filters(
         snapshots.explode_listings(snapshots.distinct_snapshots(Tables(spark, sf001).listing_snapshots()))
