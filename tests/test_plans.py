@@ -106,6 +106,12 @@ def test_joined_pages_carry_listing_fields_only(spark, no_broadcast):
         assert sum("listings#" in o for o in outputs) == 1 and not any(re.search(r"\bresults#", o) for o in outputs)
 
 
+def test_strictly_cut_pages_carry_listing_fields_only(spark, no_broadcast):
+    landed = page_rows(spark, [page(1, 0, 200, 50, 70), page(1, 50, 200, 50, 70)])
+    outputs = shuffle_outputs(pages.assemble_results(landed, strict=True))
+    assert sum("listings#" in o for o in outputs) == 1 and not any(re.search(r"\bresults#", o) for o in outputs)
+
+
 def test_raw_snapshots_gather_pages_once(spark, no_broadcast):
     landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
     watchlist = spark.createDataFrame([], schemas.WATCHLIST)
