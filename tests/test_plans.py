@@ -112,6 +112,15 @@ def test_strictly_cut_pages_carry_listing_fields_only(spark, no_broadcast):
     assert sum("listings#" in o for o in outputs) == 1 and not any(re.search(r"\bresults#", o) for o in outputs)
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_first_pages_are_assembled_where_they_are_read(spark, no_broadcast, strict):
+    landed = page_rows(spark, [page(1, 0, 200, 50, 70), page(1, 50, 200, 50, 70), page(2, 0, 200, 9, 7)])
+    plan = pages.assemble_results(landed, strict)._jdf.queryExecution().optimizedPlan().toString()
+    # The pages that join carry their offset; the others are the first ones.
+    joined = plan[plan.index("Join Inner") :]
+    assert re.search(r"NOT \(page_offset#\d+ = 0\)", joined)
+
+
 def test_raw_snapshots_gather_pages_once(spark, no_broadcast):
     landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
     watchlist = spark.createDataFrame([], schemas.WATCHLIST)
