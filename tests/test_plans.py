@@ -121,6 +121,12 @@ def test_first_pages_are_assembled_where_they_are_read(spark, no_broadcast, stri
     assert re.search(r"NOT \(page_offset#\d+ = 0\)", joined)
 
 
+def test_repeated_listings_are_found_by_their_ids_alone(spark, no_broadcast):
+    landed = page_rows(spark, [page(1, 0, 200, 50, 70), page(1, 50, 200, 50, 70)])
+    plan = pages.duplicate_listings(landed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "transform(results#" in plan and ".title" not in plan
+
+
 def test_raw_snapshots_gather_pages_once(spark, no_broadcast):
     landed = page_rows(spark, [page(1, 0, 200, 50, 120), page(1, 50, 200, 50, 120)])
     watchlist = spark.createDataFrame([], schemas.WATCHLIST)
