@@ -15,8 +15,8 @@ STATISTICS = ("count", "mean", "median", "min")
 MEAN_TOLERANCE = 1e-9
 
 
-def _cleaned(search_pages: DataFrame, watchlist: DataFrame, dates: list) -> DataFrame:
-    return cleaning.clean_snapshots(pages.pages_to_snapshot(search_pages, watchlist, dates)).checkpoint()
+def _cleaned(kept: DataFrame) -> DataFrame:
+    return cleaning.tag_products(cleaning.trim_outliers(kept)).checkpoint()
 
 
 def _daily(cleaned: DataFrame) -> DataFrame:
@@ -65,10 +65,12 @@ def reload_late_days(
     timed = search_pages.join(finished, "search_date", "left")
     seen = F.coalesce(F.col("fetched_at") <= F.col("finished_at"), F.lit(False))
     dates = sorted(row[0] for row in timed.where(~seen).select("search_date").distinct().collect())
-    chosen = timed.where(F.col("search_date").isin(dates))
-    complete = _cleaned(chosen.drop("finished_at"), watchlist, dates)
+    chosen = timed.where(F.col("search_date").isin(dates)).withColumn("seen", seen).drop("finished_at")
+    # Of a page's copies the first fetched counts, so what a run saw is a part of what there is.
+    kept = pages.searched_listings(chosen, watchlist, cleaning.row_filters, cleaning.TRIMMED).checkpoint()
+    complete = _cleaned(kept.drop("before"))
     after = _daily(complete)
-    before = _daily(_cleaned(chosen.where(seen).drop("finished_at"), watchlist, dates))
+    before = _daily(_cleaned(kept.where("before").drop("before")))
     changed = compare_statistics(before, after).checkpoint()
     days = sorted(row[0] for row in changed.select("search_date").distinct().collect())
     replace_dates(complete.where(F.col("search_date").isin(days)), products, load_date, days)
