@@ -74,18 +74,19 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return df.select(*[f.name for f in schema.fields])
 
 
-def write_snapshot(snapshot: DataFrame, path: str, fmt: str = "parquet") -> None:
+def write_snapshot(snapshot: DataFrame, path: str, fmt: str = "parquet", gather: bool = True) -> None:
     """Save raw snapshot entries, one folder per search date.
 
     Only the dates being written are replaced (dynamic partition overwrite),
     so a rerun of one day leaves the others alone.  Rows are rebalanced by
     date: few files per date, yet a large date is still split over tasks.
+    ``gather=False`` leaves that out, for rows that lie together by date already.
     Parquet keeps the nested listings columnar; ``fmt="json"`` writes JSON
     Lines with null fields kept.
     """
+    rows = snapshot.hint("rebalance", "search_date") if gather else snapshot
     writer = (
-        snapshot.hint("rebalance", "search_date")
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("search_date")
     )
@@ -130,7 +131,7 @@ def import_archive(spark: SparkSession, archive: str, path: str) -> None:
     """
     entry = T.StructType([f for f in schemas.ARCHIVED_ENTRY.fields if f.name not in ("search_date", "position")])
     entries = _dated_entries(spark, archive, entry)
-    write_snapshot(entries.select("search_date", F.col("_pos").cast("int").alias("position"), "_e.*"), path)
+    write_snapshot(entries.select("search_date", F.col("_pos").cast("int").alias("position"), "_e.*"), path, gather=False)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

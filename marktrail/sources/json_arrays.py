@@ -4,7 +4,8 @@ Spark's readers take such a file as a single value, in one task and up to 2 GB.
 Here the text is cut at opening braces instead, so that Spark can split a file
 anywhere.  What a brace means depends on the text before it: it may stand inside
 a string, in an element or between elements.  A first pass therefore notes how
-each split changes that state, and a second one cuts out the elements.
+each split changes that state, and a second one cuts out the elements.  Only those
+that cross splits are shuffled to be joined.
 """
 
 from __future__ import annotations
@@ -125,29 +126,40 @@ def read_elements(spark: SparkSession, path: str) -> DataFrame:
     changes = pieces.mapInArrow(
         _changes, "file string, start long, quoted array<boolean>, depth array<long>, opened array<array<long>>"
     )
-    states = spark.sparkContext.broadcast(_states(changes))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["file", "start", "position", "part"]
-        rows, size = [], 0
-        for (file, start), found in _splits(batches):
-            for position, text in _cut(found, states.value[file, start]):
-                rows.append((file, start, position, text))
-                size += len(text)
-                if size > BATCH_CHARACTERS:
-                    yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
-                    rows, size = [], 0
-        if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
-
-    parts = pieces.mapInArrow(cut, "file string, start long, position long, part string")
-    joined = parts.groupBy("file", "position").agg(
+    known = _states(changes)
+    # Elements that go on in another split, at most one per split.
+    crossing = {(file, state.element) for (file, _), state in known.items() if state.depth > 0}
+    shared = spark.sparkContext.broadcast((known, crossing))
+
+    def parts(whole: bool) -> DataFrame:
+        """Elements that lie whole in a split, or else parts of the others and what stands between elements."""
+
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            names = ["file", "start", "position", "part"]
+            rows, size = [], 0
+            states, crossing = shared.value
+            for (file, start), found in _splits(batches):
+                for position, text in _cut(found, states[file, start]):
+                    if whole != (position >= 0 and (file, position) not in crossing):
+                        continue
+                    rows.append((file, start, position, text))
+                    size += len(text)
+                    if size > BATCH_CHARACTERS:
+                        yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
+                        rows, size = [], 0
+            if rows:
+                yield pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows])
+
+        return pieces.mapInArrow(cut, "file string, start long, position long, part string")
+
+    joined = parts(whole=False).groupBy("file", "position").agg(
         F.array_join(F.array_sort(F.collect_list(F.struct("start", "part")))["part"], "").alias("element")
     )
     between = F.when(F.col("element").rlike(rf"^\[({ELEMENT}(,{ELEMENT})*)?\]$"), F.col("element") == "[]").otherwise(
         F.raise_error(F.concat(F.lit("not a JSON array of objects: "), F.col("file"))).cast("boolean")
     )
     found = F.col("position") >= 0
-    return joined.where(F.when(found, True).otherwise(between)).select(
+    others = joined.where(F.when(found, True).otherwise(between)).select(
         "file", F.when(found, F.col("position")).alias("position"), F.when(found, F.col("element")).alias("element")
     )
+    return parts(whole=True).select("file", "position", F.col("part").alias("element")).unionByName(others)

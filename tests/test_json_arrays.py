@@ -5,6 +5,7 @@ import json
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marktrail.sources.json_arrays import _changes, _cut, _State, _states, read_elements
 
@@ -41,6 +42,17 @@ def test_elements_cross_splits_unchanged(spark, tmp_path, small_splits):
     assert {name: [json.loads(part[k]) for k in range(len(part))] for name, part in rows.items()} == days
 
 
+def test_elements_within_a_split_stay_in_its_task(spark, tmp_path):
+    (tmp_path / "day.json").write_text(json.dumps([{"k": k} for k in range(60)]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = read_elements(spark, str(tmp_path)).select("position", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sorted(row["position"] for row in found) == list(range(60))
+    assert len({row["task"] for row in found}) == 1
+
+
 VALUES = st.recursive(
     st.none() | st.integers() | st.text('{}[]",\\ ae', max_size=6),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('{}"\\a', max_size=3), inner, max_size=3),
