@@ -7,7 +7,7 @@ shows the first effect; what is left is the second.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marktrail.functions.joins import hot_keys_split
@@ -20,26 +20,33 @@ EXPLAINED_TYPES = ("min", "mean", "median")
 
 
 def _matched_changes(listings: DataFrame, days: DataFrame) -> DataFrame:
-    """How min, mean and median of the offers on both days changed, per product, day and ``base_date``.
+    """How min, mean and median of the offers on both days changed, per ``pair``.
 
-    ``days`` holds the pairs of days to compare.  Pairs without a common offer are
-    left out.
+    ``days`` holds the pairs of days to compare, each with a number of its own that
+    stands for product and days wherever prices move.  Pairs without a common offer
+    are left out.
     """
-    offers = listings.select(*PRODUCT_DAY, "id").distinct()
 
-    def side(own: str, other: str, now: bool) -> DataFrame:
-        rows = listings.withColumnRenamed("search_date", own).join(days, [*PRODUCT, own])
-        return rows.join(offers.withColumnRenamed("search_date", other), [*PRODUCT, other, "id"], "left_semi").select(
-            *PRODUCT_DAY, "base_date", F.lit(now).alias("now"), "price"
-        )
+    def side(own: str, now: bool) -> DataFrame:
+        rows = listings.where("id IS NOT NULL").withColumnRenamed("search_date", own).join(days, [*PRODUCT, own])
+        return rows.select("pair", "id", F.lit(now).alias("now"), "price")
 
+    offer = Window.partitionBy("pair", "id")
     with hot_keys_split(listings.sparkSession):
-        matched = side("search_date", "base_date", True).unionByName(side("base_date", "search_date", False)).checkpoint()
-    keys = [*PRODUCT_DAY, "base_date"]
+        matched = (
+            side("search_date", True)
+            .unionByName(side("base_date", False))
+            # A pair's offers lie together, so that their statistics are combined before they move.
+            .repartition("pair")
+            .withColumn("stayed", F.min("now").over(offer) != F.max("now").over(offer))
+            .where("stayed")
+            .select("pair", "now", "price")
+            .checkpoint()
+        )
     stats = exact_median(
-        matched, [*keys, "now"], "price", [F.avg("price").alias("mean"), F.min("price").alias("min")]
+        matched, ["pair", "now"], "price", [F.avg("price").alias("mean"), F.min("price").alias("min")]
     )
-    return stats.groupBy(*keys).agg(
+    return stats.groupBy("pair").agg(
         *[
             (F.max(F.when(F.col("now"), F.col(name))) - F.max(F.when(~F.col("now"), F.col(name)))).alias(name)
             for name in EXPLAINED_TYPES
@@ -67,8 +74,10 @@ def explain_alerts(listings: DataFrame, rules: DataFrame) -> DataFrame:
     spans = wanted.join(base, PRODUCT).where(
         F.col("base_date").between(F.date_sub("search_date", F.col("alert_period")), F.col("search_date"))
     ).checkpoint()
-    days = spans.select(*PRODUCT_DAY, "base_date").distinct().checkpoint()
-    changes = _matched_changes(listings, days)
+    days = (
+        spans.select(*PRODUCT_DAY, "base_date").distinct().withColumn("pair", F.monotonically_increasing_id()).checkpoint()
+    )
+    changes = days.join(_matched_changes(listings, days), "pair").drop("pair")
     parts = (
         spans.join(changes, [*PRODUCT_DAY, "base_date"], "left")
         .groupBy(*PRODUCT_DAY, "alert_period")
