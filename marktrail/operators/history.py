@@ -43,6 +43,8 @@ def archived_results(snapshots: DataFrame, searches: DataFrame) -> DataFrame:
     return (
         listings.join(broadcast_if_small(found), "title")
         .select(*SNAPSHOT_KEYS, *LISTING_FIELDS)
+        # Equal listings are found after the shuffle: before it, a task would hold all it reads in memory.
+        .repartition(*SNAPSHOT_KEYS, "id", "title")
         .distinct()
         .join(broadcast_if_small(context), "search_id")
     )

@@ -1,9 +1,10 @@
 """The price history of searches that were added after the days it covers."""
 
 import datetime as dt
+import re
 
 from marktrail import schemas
-from marktrail.operators.history import history_for_searches
+from marktrail.operators.history import archived_results, history_for_searches
 from tests.builders import DAY, listing, snapshots
 
 
@@ -27,3 +28,12 @@ def test_finds_listings_of_other_searches_by_their_words(spark):
 
 def test_an_empty_archive_gives_no_history(spark):
     assert history_for_searches(snapshots(spark, []), search(spark, [(1, "lamp", [])])).count() == 0
+
+
+def test_listings_are_compared_in_whole_rows_only_after_their_shuffle(spark):
+    snaps = snapshots(spark, [(DAY, 1, [], "a", "x", [listing("1", "lamp", "new", 10.0, 5.0, False)])])
+    found = archived_results(snaps, search(spark, [(1, "lamp", [])]))
+    plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    (shuffle,) = [k for k, line in enumerate(plan) if re.search(r"Exchange hashpartitioning\(search_date#", line)]
+    assert any("HashAggregate" in line for line in plan[:shuffle])
+    assert not any("HashAggregate" in line for line in plan[shuffle:])
