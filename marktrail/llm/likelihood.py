@@ -17,7 +17,7 @@ number of positions behind them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -76,40 +76,49 @@ def _points(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
 
 
-def _spell(network: Network, points: np.ndarray) -> np.ndarray:
-    """Symbols of characters: one for each of the alphabet, two per UTF-8 byte for others."""
-    at = np.searchsorted(network.alphabet, points).astype(np.int32)
-    rare = np.append(network.alphabet, np.uint32(0xFFFFFFFF))[at] != points
+def _spell(network: Network, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of characters, one for each of the alphabet and two per UTF-8 byte for others; how many each has."""
+    sizes = np.ones(len(points), np.int64)
+    known = np.full(max(points.max(initial=0), network.alphabet.max(initial=0)) + 1, -1, np.int32)
+    known[network.alphabet] = np.arange(len(network.alphabet))
+    at = known.take(points)
+    rare = at < 0
     if not rare.any():
-        return at
+        return at, sizes
     others = points[rare]
     data = np.frombuffer(others.tobytes().decode("utf-32-le").encode(), np.uint8)
-    sizes = np.ones(len(points), np.int64)
     sizes[rare] = 2 * (1 + (others > 0x7F) + (others > 0x7FF) + (others > 0xFFFF))
     symbols = np.repeat(at, sizes)
-    symbols[np.repeat(rare, sizes)] = len(network.alphabet) + np.stack([data >> 4, data & 15], axis=1).ravel()
-    return symbols
+    symbols[symbols < 0] = len(network.alphabet) + np.stack([data >> 4, data & 15], axis=1).ravel()
+    return symbols, sizes
 
 
 def _encode(network: Network, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in one row of symbols with edges between them; positions and owners of the symbols."""
-    gap = np.full(WINDOW, network.symbols - 1, np.int32)
-    parts, sizes = [gap], []
-    for text in texts:
-        spelled = _spell(network, _points(text or ""))
-        parts += [spelled, gap]
-        sizes.append(len(spelled))
-    owners = np.repeat(np.arange(len(texts)), sizes)
+    lowered = [(text or "").lower() for text in texts]
+    spelled, sizes = _spell(network, _points("".join(lowered)))
+    owners = np.repeat(np.arange(len(texts)), [len(text) for text in lowered])
+    if len(spelled) > len(owners):
+        owners = np.repeat(owners, sizes)
     places = np.arange(len(owners)) + WINDOW * (owners + 1)
-    return np.concatenate(parts), places, owners
+    symbols = np.full(len(owners) + WINDOW * (len(texts) + 1), network.symbols - 1, np.int32)
+    symbols[places] = spelled
+    return symbols, places, owners
 
 
 def _hidden(network: Network, codes: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Twice the positive part of what the surrounding pairs add up to."""
-    total = np.tile(network.bias, (len(places), 1))
-    for table, offset in zip(network.pairs, PAIRS):
-        total += table.take(codes[places + offset], axis=0)
-    total += np.abs(total)
+    return _summed(network, [codes.take(places + offset) for offset in PAIRS])
+
+
+def _summed(network: Network, around: Sequence[np.ndarray]) -> np.ndarray:
+    """The same from the codes of the surrounding pairs, an array for each of ``PAIRS``."""
+    total = np.tile(network.bias, (len(around[0]), 1))
+    part = np.empty_like(total)
+    for table, codes in zip(network.pairs, around):
+        # Clipping changes no code, but lets NumPy write to ``part`` directly.
+        total += table.take(codes, axis=0, out=part, mode="clip")
+    total += np.abs(total, out=part)
     return total
 
 
@@ -143,29 +152,32 @@ def train(
     chosen = places[phase % rounds :: rounds]
     # Neighbours in a batch come from all over the texts.
     chosen = chosen[np.random.default_rng(phase).permutation(len(chosen))]
-    tables, hidden_size = network.pairs.reshape(-1), len(network.bias)
-    starts = np.arange(len(PAIRS)) * network.symbols**2
-    cells, offsets = np.arange(hidden_size), np.array(PAIRS)
+    around = np.stack([codes.take(chosen + offset) for offset in PAIRS])
+    masked = symbols.take(chosen)
+    # NumPy adds up repeated places fast only in one dimension, and two numbers at once as a complex one.
+    pair = np.float32 if len(network.bias) % 2 else np.complex64
+    tables = network.pairs.reshape(len(PAIRS), -1).view(pair)
+    cells = np.arange(tables.shape[1]).reshape(network.symbols**2, -1)
     for start in range(0, len(chosen), BATCH):
-        here = chosen[start : start + BATCH]
-        hidden = _hidden(network, codes, here)
+        here = around[:, start : start + BATCH]
+        count = here.shape[1]
+        hidden = _summed(network, here)
         # A row per symbol: sums over the rows are faster than sums along them.
         error = network.out.T @ hidden.T
         error += network.out_bias[:, None]
         error -= error.max(axis=0)
         np.exp(error, out=error)
         error /= error.sum(axis=0)
-        error[symbols[here], np.arange(len(here))] -= 1
+        error.reshape(-1)[masked[start : start + BATCH] * count + np.arange(count)] -= 1
         back = (network.out @ error).T * (hidden > 0)
-        step = rate / np.sqrt(len(here))
+        step = rate / np.sqrt(count)
         network.out[:] -= step * (error @ hidden).T
         network.out_bias[:] -= step * error.sum(axis=1)
         network.bias[:] -= step * back.sum(axis=0)
         back *= rate
-        # Single numbers, since NumPy adds up repeated places fast only in one dimension.
-        rows = codes[here[:, None] + offsets] + starts
-        at = (rows * hidden_size)[:, :, None] + cells
-        np.subtract.at(tables, at.ravel(), np.repeat(back[:, None], len(PAIRS), axis=1).ravel())
+        steps = np.ascontiguousarray(back).view(pair).reshape(-1)
+        for table, rows in zip(tables, here):
+            np.subtract.at(table, cells.take(rows, axis=0).reshape(-1), steps)
     return len(chosen)
 
 
@@ -181,8 +193,8 @@ def common_characters(texts: DataFrame, count: int = CHARACTERS) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0x110000, np.int64)
         for part in _in_portions(batches):
-            points, times = np.unique(_points("".join(filter(None, part.column(0).to_pylist()))), return_counts=True)
-            total[points] += times
+            times = np.bincount(_points("".join(filter(None, part.column(0).to_pylist()))))
+            total[: len(times)] += times
         seen = np.flatnonzero(total)
         yield pa.record_batch([pa.array(seen), pa.array(total[seen])], names=["point", "times"])
 
